@@ -45,15 +45,16 @@ def build_session(app_name: str = "bidscope", master: str | None = None) -> Spar
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or publish tables write below it. It must be set by the
-    deployment (a folder every executor can reach); there is no local fallback.
+    Jobs that cut lineage or publish tables write below it. On a cluster it must be
+    set by the deployment (a folder every executor can reach). A single-machine
+    session without it gets a scratch folder of its own, since nothing is shared.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-        # A single-machine session has no cluster to share with: its own scratch folder is enough.
         path = tempfile.mkdtemp(prefix="bidscope-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
