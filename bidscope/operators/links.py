@@ -291,9 +291,10 @@ def financial_trends(extracts: DataFrame) -> DataFrame:
 
 def _attributes(extracts: DataFrame) -> DataFrame:
     """(inn, attribute_type, value, from, to) with each extract covering until the next one."""
-    e = _extracts(extracts)
-    nxt = F.lead("extract_date").over(Window.partitionBy("inn").orderBy("extract_date", "extract_id"))
-    e = e.withColumn("_to", F.date_sub(nxt, 1))
+    e = _extracts(extracts).withColumn("_day", F.unix_date("extract_date"))
+    # Covered until the day before the next strictly later extract date of the INN.
+    later = Window.partitionBy("inn").orderBy("_day").rangeBetween(1, Window.unboundedFollowing)
+    e = e.withColumn("_to", F.date_sub(F.min("extract_date").over(later), 1))
 
     def fold(c: Column) -> Column:
         return F.trim(R.fold_text(c))

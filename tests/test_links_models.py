@@ -110,3 +110,21 @@ def test_fixed_effect_residuals_match_least_squares(spark, sf001):
     j = got.merge(m[["procurement_id", "participant_inn", "want"]], on=["procurement_id", "participant_inn"])
     assert len(j) == len(m) == len(got)
     assert np.abs(j["residual"] - j["want"]).max() < 1e-6
+
+
+def test_shared_attributes_use_next_later_date(spark):
+    d = dt.date
+    schema = ("extract_id string, inn string, extract_date date, source string, full_name string, ogrn string, "
+              "director_name string, founders array<string>, legal_address string, phone string, email string, "
+              "report_year int, revenue decimal(18,2), net_profit decimal(18,2), employees int, status string")
+
+    def row(eid, inn, day, director, phone=None):
+        return (eid, inn, day, "register", "F", None, director, [], None, phone, None, None, None, None, None, None)
+
+    # Invented firms: 1 holds director "Иванов  И." until 2024-03-01, two extracts share 2024-01-01.
+    rows = [row("e1", "1", d(2024, 1, 1), "Иванов  И."), row("e2", "1", d(2024, 1, 1), "Иванов И.", "+7 (900) 1"),
+            row("e3", "1", d(2024, 3, 1), "Петров"), row("e4", " 2 ", d(2024, 2, 15), "иванов и.", "79001"),
+            row("e4", " 2 ", d(2024, 2, 15), "иванов и.", "79001")]
+    got = {(r.attribute_type, r.value): r.first_common for r in
+           L.shared_attribute_links(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {("director", "иванов и."): d(2024, 2, 15), ("phone", "79001"): d(2024, 2, 15)}
