@@ -23,7 +23,7 @@ def _timed_priced(bids: DataFrame) -> DataFrame:
 
 
 def _ratio(num: Column, den: Column) -> Column:
-    return F.when(den != 0, num.cast("double") / den.cast("double"))
+    return F.try_divide(num.cast("double"), den.cast("double"))
 
 
 def bid_steps(bids: DataFrame, procurements: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def trajectory_grid(bids: DataFrame, procurements: DataFrame) -> DataFrame:
         F.posexplode(F.array(*[F.lit(f) for f in GRID])).alias("_probe", "_f"),
     ).withColumn("_t", F.col("_first") + F.floor((F.col("_last") - F.col("_first")) * F.col("_f")).cast("long"))
     lv = _standing_price(b, probes).join(procurements.select("procurement_id", "nmck"), "procurement_id")
-    rel = lv.withColumn("_rel", F.col("_level").cast("double") / F.col("nmck").cast("double"))
+    rel = lv.withColumn("_rel", F.try_divide(F.col("_level").cast("double"), F.col("nmck").cast("double")))
     return rel.groupBy("procurement_id", "participant_inn").agg(
         *[F.max(F.when(F.col("_probe") == i, F.col("_rel"))).alias(n) for i, n in enumerate(GRID_NAMES)]
     )
@@ -147,7 +147,7 @@ def price_change_correlation(bids: DataFrame, window_seconds: int = 60) -> DataF
     lv = _standing_price(b, probes)
     w = Window.partitionBy("procurement_id", "participant_inn").orderBy("_probe")
     ch = lv.withColumn("_prev", F.lag("_level").over(w)).withColumn(
-        "_chg", F.when(F.col("_prev") != 0, F.col("_level").cast("double") / F.col("_prev").cast("double") - 1)
+        "_chg", F.try_divide(F.col("_level").cast("double"), F.col("_prev").cast("double")) - 1
     ).filter(F.col("_chg").isNotNull()).select("procurement_id", "participant_inn", "_probe", "_chg")
     a = ch.alias("a")
     c = ch.alias("c")
@@ -214,8 +214,8 @@ def trajectory_dtw(bids: DataFrame, procurements: DataFrame) -> DataFrame:
     b = b.withColumn("_first", F.min("_t").over(w)).withColumn("_span", F.max("_t").over(w) - F.col("_first"))
     b = b.filter(F.col("_span") > 0).select(
         "procurement_id", "participant_inn", "bid_id", "_t",
-        ((F.col("_t") - F.col("_first")) / F.col("_span")).alias("_tn"),
-        (F.col("price").cast("double") / F.col("nmck").cast("double")).alias("_y"),
+        F.try_divide(F.col("_t") - F.col("_first"), F.col("_span")).alias("_tn"),
+        F.try_divide(F.col("price").cast("double"), F.col("nmck").cast("double")).alias("_y"),
     )
     return b.groupBy("procurement_id").applyInPandas(_dtw_group, DTW_SCHEMA)
 

@@ -157,7 +157,7 @@ def document_matches(documents: DataFrame, min_jaccard: float = 0.5) -> DataFram
         F.col("b.participant_inn").alias("inn_b"),
         F.arrays_overlap("a._h", "b._h").alias("same_hash"),
         F.arrays_overlap("a._au", "b._au").alias("same_author"),
-        F.when(union > 0, F.size(F.array_intersect("a._fr", "b._fr")) / union).alias("fragment_jaccard"),
+        F.try_divide(F.size(F.array_intersect("a._fr", "b._fr")), union).alias("fragment_jaccard"),
     ).withColumn("same_hash", F.coalesce("same_hash", F.lit(False))).withColumn(
         "same_author", F.coalesce("same_author", F.lit(False)))
     return out.filter(F.col("same_hash") | F.col("same_author")
@@ -222,8 +222,7 @@ def execution_summary(contracts: DataFrame, events: DataFrame) -> DataFrame:
         F.coalesce(F.col("_pen"), F.lit(0)).cast("decimal(28,2)").alias("penalty_amount"),
         F.coalesce("terminations", zero).alias("terminations"), F.coalesce("refusals", zero).alias("refusals"),
         F.coalesce("subcontracts", zero).alias("subcontracts"), "last_event_date",
-        F.when(F.col("contract_price") != 0, paid.cast("double") / F.col("contract_price").cast("double"))
-        .alias("paid_share"),
+        F.try_divide(paid.cast("double"), F.col("contract_price").cast("double")).alias("paid_share"),
     )
 
 
@@ -283,9 +282,9 @@ def financial_trends(extracts: DataFrame) -> DataFrame:
         "_peak", peak.cast("double"))
     return x.select(
         "inn", F.col("report_year").cast("int"), "revenue", "net_profit",
-        F.when(F.col("_r") != 0, 100 * (rev - F.col("_r")) / F.col("_r")).alias("yoy_pct"),
-        F.when(rev != 0, F.col("net_profit").cast("double") / rev).alias("margin"),
-        F.when(F.col("_peak") != 0, 100 * (F.col("_peak") - rev) / F.col("_peak")).alias("below_peak_pct"),
+        F.try_divide(100 * (rev - F.col("_r")), F.col("_r")).alias("yoy_pct"),
+        F.try_divide(F.col("net_profit").cast("double"), rev).alias("margin"),
+        F.try_divide(100 * (F.col("_peak") - rev), F.col("_peak")).alias("below_peak_pct"),
     )
 
 

@@ -39,8 +39,8 @@ def price_metrics(participations: DataFrame, procurements: DataFrame) -> DataFra
         "nmck",
         "final_price",
         red.alias("reduction_rub"),
-        (red.cast("double") * 100 / F.col("nmck").cast("double")).alias("reduction_pct"),
-        (F.col("final_price").cast("double") * 100 / F.col("nmck").cast("double")).alias("final_to_initial_pct"),
+        F.try_divide(red.cast("double") * 100, F.col("nmck").cast("double")).alias("reduction_pct"),
+        F.try_divide(F.col("final_price").cast("double") * 100, F.col("nmck").cast("double")).alias("final_to_initial_pct"),
         loose.alias("winner_flag"),
         strict.alias("strict_winner_flag"),
     )
@@ -233,5 +233,5 @@ def win_matrix(participations: DataFrame, procurements: DataFrame) -> DataFrame:
     return out.select(
         "participant_inn", *dims, "entries", "wins", (F.col("wins") / F.col("entries")).alias("win_share"),
         "customer_entries",
-        F.when(F.col("customer_wins") > 0, F.col("wins") / F.col("customer_wins")).alias("share_of_customer_wins"),
+        F.try_divide(F.col("wins"), F.col("customer_wins")).alias("share_of_customer_wins"),
     )

@@ -124,7 +124,7 @@ def synchrony_statistic(events: DataFrame, delta: float = 5) -> DataFrame:
     return per.select(
         "procurement_id", "rows", "participants", "cross_pairs",
         F.col("near_d").alias("near_pairs"),
-        F.when(F.col("cross_pairs") > 0, F.col("near_d") / F.col("cross_pairs")).alias("near_fraction"),
+        F.try_divide(F.col("near_d"), F.col("cross_pairs")).alias("near_fraction"),
         "min_gap_seconds",
     )
 
@@ -230,7 +230,7 @@ def synchrony_permutation_test(events: DataFrame, delta: float = 5, permutations
     out = stats.join(null, "procurement_id", "left")
     return out.select(
         "procurement_id", "rows", "participants", "cross_pairs",
-        F.when(F.col("cross_pairs") > 0, F.col("near_d") / F.col("cross_pairs")).alias("near_fraction"),
+        F.try_divide(F.col("near_d"), F.col("cross_pairs")).alias("near_fraction"),
         "min_gap_seconds",
         F.coalesce("permutations", F.lit(0)).alias("permutations"),
         "p_value", "null_mean", "null_sd", "null_q025", "null_q975",
@@ -254,7 +254,7 @@ def blocked_permutation_test(events_with_stage: DataFrame, delta: float = 5, per
                                                     "procurement_id", "left")
     return out.select(
         "procurement_id", "strata",
-        F.when(F.col("cross_pairs") > 0, F.col("near_d") / F.col("cross_pairs")).alias("near_fraction"),
+        F.try_divide(F.col("near_d"), F.col("cross_pairs")).alias("near_fraction"),
         F.coalesce("permutations", F.lit(0)).alias("permutations"), "p_value",
     )
 
@@ -351,7 +351,7 @@ def sensitivity_analysis(events: DataFrame, deltas: tuple[int, ...] = (1, 5, 30)
     out = overall.unionByName(loo)
     return out.select(
         F.col("delta_seconds").cast("int").alias("delta_seconds"), "left_out", "near_pairs", "cross_pairs",
-        F.when(F.col("cross_pairs") > 0, F.col("near_pairs") / F.col("cross_pairs")).alias("near_share"),
+        F.try_divide(F.col("near_pairs"), F.col("cross_pairs")).alias("near_share"),
     )
 
 
