@@ -164,12 +164,21 @@ def price_change_correlation(bids: DataFrame, window_seconds: int = 60) -> DataF
         return F.rank().over(grp.orderBy(col)) + (F.count(F.lit(1)).over(Window.partitionBy(*key, col)) - 1) / 2.0
 
     ranked = pairs.withColumn("rx", avg_rank("x")).withColumn("ry", avg_rank("y"))
+    grp = Window.partitionBy(*key)
+    for c in ("x", "y", "rx", "ry"):
+        ranked = ranked.withColumn(f"_d{c}", F.col(c) - F.avg(c).over(grp))
+
+    def pearson(a: str, b: str) -> Column:
+        # Centred sums with try_divide: a constant series gives NULL, not a division error.
+        return F.try_divide(F.sum(F.col(f"_d{a}") * F.col(f"_d{b}")),
+                            F.sqrt(F.sum(F.col(f"_d{a}") ** 2) * F.sum(F.col(f"_d{b}") ** 2)))
+
     out = ranked.groupBy(*key).agg(
         F.count(F.lit(1)).cast("int").alias("n"),
-        F.corr("x", "y").alias("_p"),
-        F.corr("rx", "ry").alias("_s"),
-        F.stddev_pop("x").alias("_sx"),
-        F.stddev_pop("y").alias("_sy"),
+        pearson("x", "y").alias("_p"),
+        pearson("rx", "ry").alias("_s"),
+        F.max(F.abs("_dx")).alias("_sx"),
+        F.max(F.abs("_dy")).alias("_sy"),
     )
     ok = (F.col("n") >= 3) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
     return out.select(*key, "n", F.when(ok, F.col("_p")).alias("pearson"), F.when(ok, F.col("_s")).alias("spearman"))

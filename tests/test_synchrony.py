@@ -132,3 +132,28 @@ def test_sensitivity_leave_one_out(spark):
     rows = {(r.delta_seconds, r.left_out): r for r in Y.sensitivity_analysis(ev).collect()}
     assert (rows[(5, None)].near_pairs, rows[(5, None)].cross_pairs) == (1, 2)
     assert rows[(5, "P")].near_pairs == 0 and rows[(30, "P")].near_pairs == 1
+
+
+def test_price_change_correlation_against_numpy(spark):
+    from bidscope.operators import bids as B
+
+    # Invented bids: the auction opens at 0 with one bid by D; then each minute A and B
+    # step down and C holds one price (a constant series), all inside the minute.
+    rows = [("d0", "P", "D", 0, 500)]
+    prices_a = [100, 90, 85, 70, 69, 60]
+    prices_b = [200, 190, 150, 149, 120, 119]
+    for w, (pa, pb) in enumerate(zip(prices_a, prices_b)):
+        rows.append((f"a{w}", "P", "A", w * 60 + 10, pa))
+        rows.append((f"b{w}", "P", "B", w * 60 + 20, pb))
+        rows.append((f"c{w}", "P", "C", w * 60 + 30, 300))
+    df = spark.createDataFrame([(b, p, i, T0 + dt.timedelta(seconds=s), float(x)) for b, p, i, s, x in rows],
+                               SCHEMA + ", price double").selectExpr("*", "CAST(price AS decimal(18,2)) AS p2").drop(
+        "price").withColumnRenamed("p2", "price")
+    got = {(r.inn_a, r.inn_b): r for r in B.price_change_correlation(df).collect()}
+    ca = np.array(prices_a[1:]) / np.array(prices_a[:-1]) - 1
+    cb = np.array(prices_b[1:]) / np.array(prices_b[:-1]) - 1
+    assert got[("A", "B")].n == 5
+    assert got[("A", "B")].pearson == pytest.approx(np.corrcoef(ca, cb)[0, 1])
+    ranks = lambda v: np.argsort(np.argsort(v)) + 1.0
+    assert got[("A", "B")].spearman == pytest.approx(np.corrcoef(ranks(ca), ranks(cb))[0, 1])
+    assert got[("A", "C")].pearson is None and got[("A", "C")].spearman is None
