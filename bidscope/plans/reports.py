@@ -21,11 +21,12 @@ CAVEAT = ("Screening indicators for manual review. They are not findings of coll
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", "true").option("encoding", "UTF-8").csv(path)
+    """Header CSV; fails if ``path`` exists (a report never replaces someone's files)."""
+    df.write.mode("errorifexists").option("header", "true").option("encoding", "UTF-8").csv(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").json(path)
+    df.write.mode("errorifexists").json(path)
 
 
 def with_parameters(summary: DataFrame, params: dict) -> DataFrame:
