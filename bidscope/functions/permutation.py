@@ -59,7 +59,7 @@ def null_cross_counts(labels: np.ndarray, i: np.ndarray, j: np.ndarray, strata:
     while done < permutations:
         b = min(step, permutations - done)
         perm = permuted_labels(rng, labels, strata, b)
-        out[done:done + b] = (perm[:, i] != perm[:, j]).sum(axis=1)
+        out[done:done + b] = np.count_nonzero(perm[:, i] != perm[:, j], axis=1)
         done += b
     return out
 

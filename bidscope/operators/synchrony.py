@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidscope.functions import permutation as K
+from bidscope.session import shared_dir
 
 MICROS = 1_000_000
 DEFAULT_SEED = 20260815
@@ -137,9 +138,40 @@ def _block_plan(stats: DataFrame, permutations: int) -> DataFrame:
 
 
 def _explode_blocks(events: DataFrame, plan: DataFrame) -> DataFrame:
+    """Replicate each procurement's bids to its permutation blocks and assign a task group.
+
+    A procurement split into blocks is its own group per block; the many small
+    single-block procurements share hash buckets (eight per shuffle partition), so the
+    per-group cost of the pandas kernel is paid per bucket, not per procurement.
+    """
+    buckets = 8 * int(events.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    group = F.when(F.col("_blocks") > 1, F.concat(F.lit("p:"), F.col("procurement_id"))).otherwise(
+        F.concat(F.lit("h:"), F.pmod(F.xxhash64("procurement_id"), F.lit(buckets)).cast("string")))
     return events.join(plan, "procurement_id").withColumn(
         "_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    )
+    ).withColumn("_group", group)
+
+
+def spread_for_python(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition rows for a CPU-heavy pandas stage with a fixed partition count.
+
+    The rows are few bytes but much work, so AQE would coalesce them into one or two
+    partitions; an explicit count is never coalesced, and the following grouping by
+    the same keys reuses this partitioning.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)
+
+
+def _per_procurement_frames(run_one):
+    """Apply a one-procurement kernel to every procurement of a group."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = [run_one(g) for _, g in pdf.groupby("procurement_id", sort=False)]
+        return pd.concat(parts, ignore_index=True) if parts else run_one(pdf.iloc[0:0])
+
+    return run
 
 
 def _block_size(permutations: int, blocks: int, block: int) -> int:
@@ -153,12 +185,16 @@ def _histogram_kernel(delta: int, permutations: int, seed: int, stratified: bool
     delta_us = int(delta * MICROS)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty:
+            return pd.DataFrame({"procurement_id": [], "null_near": [], "freq": []})
         pdf = pdf.sort_values(["_t", "bid_id"], kind="stable")
         pid = str(pdf["procurement_id"].iloc[0])
         block = int(pdf["_block"].iloc[0])
         blocks = int(pdf["_blocks"].iloc[0])
         b = _block_size(permutations, blocks, block)
-        labels = pd.factorize(pdf["participant_inn"])[0].astype(np.int32)
+        codes = pd.factorize(pdf["participant_inn"])[0]
+        # Narrow labels keep the (permutations x close pairs) gathers memory-light.
+        labels = codes.astype(np.int8 if codes.max(initial=0) < 127 else np.int32)
         strata = pd.factorize(pdf["_stratum"].fillna("\u0000"))[0].astype(np.int32) if stratified else None
         i, j = K.close_pairs(pdf["_t"].to_numpy(dtype=np.int64), delta_us)
         rng = np.random.default_rng(K.stream_seed(seed, pid, block))
@@ -167,7 +203,7 @@ def _histogram_kernel(delta: int, permutations: int, seed: int, stratified: bool
         return pd.DataFrame({"procurement_id": pid, "null_near": values.astype(np.int64),
                              "freq": freq.astype(np.int64)})
 
-    return run
+    return _per_procurement_frames(run)
 
 
 def _null_histogram(events: DataFrame, testable: DataFrame, delta: float, permutations: int, seed: int,
@@ -176,7 +212,7 @@ def _null_histogram(events: DataFrame, testable: DataFrame, delta: float, permut
     cols = ["procurement_id", "bid_id", "participant_inn", "_t"]
     e = _timed(events).select(*cols, (F.col(stratum) if stratum else F.lit(None).cast("string")).alias("_stratum"))
     blocked = _explode_blocks(e, plan)
-    hist = blocked.groupBy("procurement_id", "_block").applyInPandas(
+    hist = spread_for_python(blocked, "_group", "_block").groupBy("_group", "_block").applyInPandas(
         _histogram_kernel(delta, permutations, seed, stratum is not None), HIST_SCHEMA
     )
     return hist.groupBy("procurement_id", "null_near").agg(F.sum("freq").alias("freq"))
@@ -212,6 +248,20 @@ def _summarise_null(hist: DataFrame, observed: DataFrame) -> DataFrame:
     )
 
 
+def _materialised(events: DataFrame, delta: float, with_min_gap: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Events and their per-procurement statistics, each computed once.
+
+    Both feed several branches of a permutation test (observed values, the block plan,
+    the null summary); checkpointing them to the shared folder keeps Spark from
+    recomputing the cleaning pipeline per branch and cuts the lineage of the long
+    permutation stage.
+    """
+    shared_dir(events.sparkSession)
+    events = events.checkpoint()
+    stats = _per_procurement(_timed(events), {"d": delta}, with_min_gap=with_min_gap).checkpoint()
+    return events, stats
+
+
 def _check_params(delta: float, permutations: int) -> None:
     if delta <= 0:
         raise ValueError("delta must be positive")
@@ -223,7 +273,7 @@ def synchrony_permutation_test(events: DataFrame, delta: float = 5, permutations
                                seed: int = DEFAULT_SEED) -> DataFrame:
     """Per procurement: observed close-pair share and its label-permutation null."""
     _check_params(delta, permutations)
-    stats = _per_procurement(_timed(events), {"d": delta})
+    events, stats = _materialised(events, delta)
     testable = stats.filter(F.col("participants") >= 2)
     hist = _null_histogram(events, testable, delta, permutations, seed, None)
     null = _summarise_null(hist, testable)
@@ -241,8 +291,8 @@ def blocked_permutation_test(events_with_stage: DataFrame, delta: float = 5, per
                              seed: int = DEFAULT_SEED, stratum: str = "stage") -> DataFrame:
     """As the synchrony test, but labels move only among bids of the same stratum."""
     _check_params(delta, permutations)
+    events_with_stage, stats = _materialised(events_with_stage, delta, with_min_gap=False)
     e = _timed(events_with_stage)
-    stats = _per_procurement(e, {"d": delta}, with_min_gap=False)
     strata = e.groupBy("procurement_id").agg(F.count_distinct(F.coalesce(F.col(stratum), F.lit("\u0000")))
                                              .cast("int").alias("strata"))
     mixed = e.groupBy("procurement_id", stratum).agg(F.count_distinct("participant_inn").alias("_k")).groupBy(
@@ -265,8 +315,11 @@ PAIR_SCHEMA = ("procurement_id string, inn_a string, inn_b string, pair_events l
 
 def _pair_kernel(delta: int, permutations: int, seed: int):
     delta_us = int(delta * MICROS)
+    columns = ["procurement_id", "inn_a", "inn_b", "pair_events", "near", "min_gap_us", "exceed", "permutations"]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty:
+            return pd.DataFrame({c: [] for c in columns})
         pdf = pdf.sort_values(["_t", "bid_id"], kind="stable")
         pid = str(pdf["procurement_id"].iloc[0])
         block = int(pdf["_block"].iloc[0])
@@ -296,22 +349,21 @@ def _pair_kernel(delta: int, permutations: int, seed: int):
                     gap = int(min(left.min(), right.min()))
                 rows.append((pid, names[a], names[c], int(sizes[a] * sizes[c]), int(observed[a, c]), gap,
                              int(exceed[a, c]), b))
-        return pd.DataFrame(rows, columns=["procurement_id", "inn_a", "inn_b", "pair_events", "near", "min_gap_us",
-                                           "exceed", "permutations"])
+        return pd.DataFrame(rows, columns=columns)
 
-    return run
+    return _per_procurement_frames(run)
 
 
 def pair_synchrony_test(events: DataFrame, delta: float = 5, permutations: int = 10000,
                         seed: int = DEFAULT_SEED) -> DataFrame:
     """Per bidder pair of a procurement: close-pair share, minimum gap and permutation p-value."""
     _check_params(delta, permutations)
-    stats = _per_procurement(_timed(events), {"d": delta}, with_min_gap=False)
+    events, stats = _materialised(events, delta, with_min_gap=False)
     testable = stats.filter(F.col("participants") >= 2)
     plan = _block_plan(testable, permutations)
     e = _timed(events).select("procurement_id", "bid_id", "participant_inn", "_t")
     blocked = _explode_blocks(e, plan)
-    res = blocked.groupBy("procurement_id", "_block").applyInPandas(
+    res = spread_for_python(blocked, "_group", "_block").groupBy("_group", "_block").applyInPandas(
         _pair_kernel(delta, permutations, seed), PAIR_SCHEMA
     )
     out = res.groupBy("procurement_id", "inn_a", "inn_b").agg(
