@@ -107,7 +107,3 @@ def parse_contract_date(c: Column | str) -> Column:
 def fold_text(c: Column | str) -> Column:
     """Lower-case and collapse every Unicode white-space run (incl. no-break space) to one space."""
     return F.regexp_replace(F.lower(col_(c)), r"(?U)\s+", " ")
-
-
-def fold_trim(c: Column | str) -> Column:
-    return F.trim(fold_text(c))
