@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidscope.functions import rules as R
+from bidscope.operators.graph import connected_components
 from bidscope.operators.prices import reduction_pct
-from bidscope.session import shared_dir
 
 # Register status marking a debarred (unreliable) supplier.
 DEBARRED_STATUS = "недобросовестный поставщик"
@@ -349,40 +349,15 @@ def source_conflicts(extracts: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 50) -> DataFrame:
-    """Min-label propagation over an undirected edge list (src, dst) -> (node, component).
-
-    Each round joins labels along edges and keeps the smallest; lineage is cut by a
-    checkpoint to the shared folder each round, and a round's changed count is one
-    aggregate. Rounds needed = component diameter.
-    """
-    shared_dir(edges.sparkSession)
-    e = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    e = e.distinct().checkpoint()
-    labels = e.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    for _ in range(max_iterations):
-        offered = e.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("_offer"))
-        nxt = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("_offer", F.col("label"))).alias("label"),
-            (F.coalesce(F.col("_offer") < F.col("label"), F.lit(False))).alias("_changed"),
-        ).checkpoint()
-        changed = nxt.filter("_changed").limit(1).count()
-        labels = nxt.drop("_changed")
-        if not changed:
-            break
-    return labels
-
-
 def affiliated_groups(links: DataFrame, shared: DataFrame) -> DataFrame:
     c = canonical_links(links).filter(F.col("inn_a") != F.col("inn_b")).select(
         F.col("inn_a").alias("src"), F.col("inn_b").alias("dst"))
     s = shared.filter(F.col("attribute_type").isin("director", "founder")).select(
         F.col("inn_a").alias("src"), F.col("inn_b").alias("dst"))
     comp = connected_components(c.unionByName(s))
-    sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return comp.join(sizes, "label").filter(F.col("group_size") >= 2).select(
-        F.col("node").alias("inn"), F.col("label").alias("group_id"), "group_size")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return comp.join(sizes, "component").filter(F.col("group_size") >= 2).select(
+        F.col("node").alias("inn"), F.col("component").alias("group_id"), "group_size")
 
 
 def affiliation_view(procurements: DataFrame, participations: DataFrame, contracts: DataFrame,

@@ -7,7 +7,7 @@ and job output are read from the session.
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -47,14 +47,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or publish tables write below it. On a cluster it must be
     set by the deployment (a folder every executor can reach). A single-machine
-    session without it gets a scratch folder of its own, since nothing is shared.
+    session without it gets a folder of its own below the warehouse.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-        path = tempfile.mkdtemp(prefix="bidscope-checkpoint-")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints/{uuid.uuid4()}"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")
