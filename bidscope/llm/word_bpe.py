@@ -8,6 +8,7 @@ word ends. Positions are never shuffled: a corpus has far more of them than word
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 from bidscope.llm.blocks import text_blocks
 
 
+#: Words per call of the tokenizer, whose results take far more memory than the ids in them.
+ENCODED_AT_ONCE = 10_000
+
+
 def _gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indexes of the runs that begin at ``starts`` and have ``lengths`` items, in a row."""
     ends = np.cumsum(lengths)
@@ -28,7 +33,10 @@ def _gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def _word_table(tokenizer, words: pa.Array, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Each word's ids in a row, its number of ids, and its pieces joined by spaces."""
-    found = [e.ids for e in tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+    found: list[list[int]] = []
+    for i in range(0, len(words), ENCODED_AT_ONCE):
+        some = words.slice(i, ENCODED_AT_ONCE).to_pylist()
+        found += [e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
     counts = np.fromiter(map(len, found), np.int64, len(found))
     ids = np.fromiter((i for word in found for i in word), np.uint32, int(counts.sum()))
     runs = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pieces.take(pa.array(ids)))
@@ -49,6 +57,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     settings = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy.
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(settings)
