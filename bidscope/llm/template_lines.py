@@ -24,26 +24,25 @@ CONSTANT = 0.5
 SIMILAR = 0.7
 FIELD = "<*>"
 
-_SPACE = "[ \\t\\x0b\\x0c\\r]+"
-
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, text) rows to (doc_id, line, words, leaf, template), a row for each line with a word.
 
-    ``line`` counts from 0; ``leaf`` and ``template`` are hashes of the line's place in the tree
-    and of its words with variable fields masked.
+    ``line`` counts from 0 and words stand between single spaces; ``leaf`` and ``template`` are
+    hashes of the line's place in the tree and of the line with its variable fields masked.
     """
-    masked = F.regexp_replace(F.col("text").cast("string"), r"(?<!\S)[^\s\d@]*+[\d@]\S*", FIELD)
-    lines = docs.select("doc_id", F.posexplode(F.split(masked, "\n")).alias("line", "masked")).select(
-        "doc_id", "line", F.btrim("masked", F.lit(" \t\x0b\x0c\r")).alias("masked")).filter("masked != ''")
-    lines = lines.select("doc_id", "line", F.split("masked", _SPACE).alias("words"))
-    return lines.select("doc_id", "line", "words", F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)).alias("leaf"),
-                        F.xxhash64("words").alias("template"))
+    fields = F.regexp_replace("line_text", r"(?<!\S)[^\s\d@]*+[\d@]\S*", FIELD)
+    lines = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "line_text")).select(
+        "doc_id", "line", F.btrim("line_text", F.lit(" \t\x0b\x0c\r")).alias("line_text")).filter("line_text != ''")
+    # Few lines have fields, and looking for one character is much cheaper than masking.
+    masked = lines.select("doc_id", "line", F.when(F.col("line_text").rlike(r"[\d@]"), fields).otherwise(
+        F.col("line_text")).alias("masked"))
+    words = masked.select("doc_id", "line", F.xxhash64("masked").alias("template"), F.split("masked", " ").alias("words"))
+    return words.select("doc_id", "line", "words", F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)).alias("leaf"), "template")
 
 
-def _leaf_templates(docs: DataFrame, lines: DataFrame, least_documents: int) -> DataFrame:
+def _leaf_templates(docs: DataFrame, counted: DataFrame, least_documents: int) -> DataFrame:
     """(leaf, template) of the lines that follow the common template of their leaf."""
-    counted = lines.groupBy("leaf", "template").agg(F.count_distinct("doc_id").alias("n"))
     crowded = stored(counted.groupBy("leaf").agg(F.sum("n").alias("lines"), F.count(F.lit(1)).alias("kinds")).filter(
         (F.col("kinds") > 1) & (F.col("lines") >= least_documents)))
     kinds = counted.join(crowded, "leaf").select("leaf", "template", "n", "lines")
@@ -62,14 +61,18 @@ def _leaf_templates(docs: DataFrame, lines: DataFrame, least_documents: int) ->
 def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """(doc_id, text) rows to (doc_id, lines): which lines of a document to drop, counted from 0."""
     lines = stored(parsed_lines(docs).drop("words"))
-    common = stored(_leaf_templates(docs, lines, least_documents)).withColumn("common", F.lit(True))
-    grouped = lines.join(common, ["leaf", "template"], "left").select(
-        "doc_id", "line", F.when(F.col("common"), F.xxhash64("leaf")).otherwise(F.col("template")).alias("group"))
-    recurring = grouped.groupBy("group").agg(
-        F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first_doc")).filter(
-        F.col("documents") >= least_documents).select("group", "first_doc")
-    return grouped.join(stored(recurring), "group").filter(F.col("doc_id") != F.col("first_doc")).groupBy("doc_id").agg(
-        F.collect_set("line").alias("lines"))
+    counted = stored(lines.groupBy("leaf", "template").agg(
+        F.count_distinct("doc_id").alias("n"), F.min("doc_id").alias("first_doc")))
+    common = stored(_leaf_templates(docs, counted, least_documents))
+    # Lines that follow their leaf's template are counted together, all others by their own.
+    together = lines.join(common.hint("merge"), ["leaf", "template"]).groupBy("leaf").agg(
+        F.count_distinct("doc_id").alias("n"), F.min("doc_id").alias("first_doc")).filter(F.col("n") >= least_documents)
+    recurring = stored(common.join(together.drop("n"), "leaf").select("leaf", "template", "first_doc").unionByName(
+        counted.filter(F.col("n") >= least_documents).join(common, ["leaf", "template"], "left_anti").select(
+            "leaf", "template", "first_doc")))
+    # These tables grow with the corpus, so they are merged in, never broadcast.
+    return lines.join(recurring.hint("merge"), ["leaf", "template"]).filter(F.col("doc_id") != F.col("first_doc")).groupBy(
+        "doc_id").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -80,7 +83,7 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
     input column of that name is replaced). Lines without a word stay. NULL texts stay NULL.
     """
     found = recurring_lines(docs, least_documents).select(F.col("doc_id").alias("_doc"), F.col("lines").alias("_dropped"))
-    joined = docs.drop("dropped_lines").join(stored(found), F.col("doc_id") == F.col("_doc"), "left").withColumn(
+    joined = docs.drop("dropped_lines").join(stored(found).hint("merge"), F.col("doc_id") == F.col("_doc"), "left").withColumn(
         "_lines", F.when(F.col("_dropped").isNotNull(), F.split("text", "\n")))
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
     kept = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")
