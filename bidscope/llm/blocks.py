@@ -52,3 +52,11 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(df.sparkSession)}/tables/{uuid4()}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def without_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id isn't among ``ids``, unchanged.
+
+    The ids grow with the corpus, so they are merged in, never broadcast.
+    """
+    return docs.join(stored(ids.select("doc_id").distinct()).hint("merge"), "doc_id", "left_anti")

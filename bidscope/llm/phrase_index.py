@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.llm.blocks import stored, text_blocks, text_bytes
+from bidscope.llm.blocks import text_blocks, text_bytes, without_documents
 
 WINDOW = 10
 #: Characters of benchmark text that are sent to the tasks at once; more is searched in turns.
@@ -247,5 +247,4 @@ def contamination(found: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """Documents in which no window of a benchmark item occurs, unchanged."""
-    hit = contamination(find_passages(docs, items, window)).filter("n_hit > 0")
-    return docs.join(stored(hit.select("doc_id").distinct()), "doc_id", "left_anti")
+    return without_documents(docs, contamination(find_passages(docs, items, window)).filter("n_hit > 0"))

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.llm.blocks import stored, text_blocks
+from bidscope.llm.blocks import stored, text_blocks, without_documents
 from bidscope.operators.graph import connected_components
 
 SEED = 42
@@ -152,5 +152,5 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -
     Rows and columns of the kept documents are unchanged. Rows that repeat a kept doc_id
     are all kept.
     """
-    copies = near_duplicate_groups(docs, shingle, max_bits).filter(F.col("doc_id") != F.col("component_id"))
-    return docs.join(stored(copies.select("doc_id").distinct()), "doc_id", "left_anti")
+    groups = near_duplicate_groups(docs, shingle, max_bits)
+    return without_documents(docs, groups.filter(F.col("doc_id") != F.col("component_id")))

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.llm.blocks import stored, text_blocks
+from bidscope.llm.blocks import text_blocks, without_documents
 
 #: Labelled documents that the model is fitted on, at most.
 TRAINING_ROWS = 8_000
@@ -291,5 +291,4 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Documents that score below the threshold, unchanged."""
-    toxic = score(docs, model).filter(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(stored(toxic), "doc_id", "left_anti")
+    return without_documents(docs, score(docs, model).filter(F.col("score") >= threshold))
