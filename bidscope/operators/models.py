@@ -70,6 +70,8 @@ def fixed_effects_residuals(metrics: DataFrame, procurements: DataFrame, tol: fl
             moved = r.groupBy("participant_inn").agg(F.abs(F.avg("r")).alias("_a")).agg(F.max("_a")).first()[0]
             if moved is None or moved < tol:
                 break
+    else:
+        raise RuntimeError(f"bidder and customer effects did not converge in {max_sweeps} sweeps")
     by_bidder = Window.partitionBy("participant_inn")
     return r.select("procurement_id", "participant_inn", F.col("r").alias("residual"),
                     F.avg("r").over(by_bidder).alias("mean_residual_by_bidder"))
