@@ -149,7 +149,8 @@ def price_change_correlation(bids: DataFrame, window_seconds: int = 60) -> DataF
     lv = _standing_price(b, probes)
     w = Window.partitionBy("procurement_id", "participant_inn").orderBy("_probe")
     ch = lv.withColumn("_prev", F.lag("_level").over(w)).withColumn(
-        "_chg", F.try_divide(F.col("_level").cast("double"), F.col("_prev").cast("double")) - 1
+        # Rounded, so that equal changes are equal whatever their last binary digit.
+        "_chg", F.round(F.try_divide(F.col("_level").cast("double"), F.col("_prev").cast("double")) - 1, 12)
     ).filter(F.col("_chg").isNotNull()).select("procurement_id", "participant_inn", "_probe", "_chg")
     a = ch.alias("a")
     c = ch.alias("c")
@@ -179,10 +180,16 @@ def price_change_correlation(bids: DataFrame, window_seconds: int = 60) -> DataF
         F.count(F.lit(1)).cast("int").alias("n"),
         pearson("x", "y").alias("_p"),
         pearson("rx", "ry").alias("_s"),
-        F.max(F.abs("_dx")).alias("_sx"),
-        F.max(F.abs("_dy")).alias("_sy"),
+        (F.max("x") > F.min("x")).alias("_vx"),
+        (F.max("y") > F.min("y")).alias("_vy"),
     )
-    ok = (F.col("n") >= 3) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
+    # Every pair of bidders has a row, also those without a common window.
+    one, two = bidders.alias("one"), bidders.alias("two")
+    every = one.join(two, (F.col("one.procurement_id") == F.col("two.procurement_id"))
+                     & (F.col("one.participant_inn") < F.col("two.participant_inn"))).select(
+        "one.procurement_id", F.col("one.participant_inn").alias("inn_a"), F.col("two.participant_inn").alias("inn_b"))
+    out = every.join(out, key, "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    ok = (F.col("n") >= 3) & F.col("_vx") & F.col("_vy")
     return out.select(*key, "n", F.when(ok, F.col("_p")).alias("pearson"), F.when(ok, F.col("_s")).alias("spearman"))
 
 

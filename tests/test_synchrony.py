@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -157,3 +158,17 @@ def test_price_change_correlation_against_numpy(spark):
     ranks = lambda v: np.argsort(np.argsort(v)) + 1.0
     assert got[("A", "B")].spearman == pytest.approx(np.corrcoef(ranks(ca), ranks(cb))[0, 1])
     assert got[("A", "C")].pearson is None and got[("A", "C")].spearman is None
+
+
+def test_price_change_correlation_of_steady_and_silent_bidders(spark):
+    from bidscope.operators import bids as B
+
+    start = dt.datetime(2024, 1, 1)
+    steady = [("p", "a", start + dt.timedelta(minutes=i, seconds=10), Decimal(10000) * Decimal("0.9") ** i) for i in range(5)]
+    varied = [("p", "b", start + dt.timedelta(minutes=i, seconds=10), Decimal(x)) for i, x in enumerate((9000, 8000, 7900, 5000, 4900))]
+    once = [("p", "c", start, Decimal(100))]
+    rows = [(str(i), *row) for i, row in enumerate(steady + varied + once)]
+    df = spark.createDataFrame(rows, "bid_id string, procurement_id string, participant_inn string, submitted_at timestamp, price decimal(18,2)")
+    got = {(r.inn_a, r.inn_b): r for r in B.price_change_correlation(df).collect()}
+    assert set(got) == {("a", "b"), ("a", "c"), ("b", "c")}
+    assert all(r.pearson is None and r.spearman is None for r in got.values())
