@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidscope.operators.synchrony import spread_for_python
+from bidscope.operators.synchrony import spread_work
 
 MICROS = 1_000_000
 
@@ -235,7 +235,7 @@ def trajectory_dtw(bids: DataFrame, procurements: DataFrame) -> DataFrame:
         F.try_divide(F.col("_t") - F.col("_first"), F.col("_span")).alias("_tn"),
         F.try_divide(F.col("price").cast("double"), F.col("nmck").cast("double")).alias("_y"),
     )
-    return spread_for_python(b, "procurement_id").groupBy("procurement_id").applyInPandas(_dtw_group, DTW_SCHEMA)
+    return spread_work(b, "procurement_id").groupBy("procurement_id").applyInPandas(_dtw_group, DTW_SCHEMA)
 
 
 def price_ladder(participations: DataFrame, procurements: DataFrame, bids: DataFrame, contracts: DataFrame,

@@ -426,18 +426,18 @@ def affiliation_view_extended(view: DataFrame, pairs: DataFrame, participations:
 TARGET_STREET_ALIASES = ["ул. ленина", "улица ленина", "ленина ул"]
 
 
+def mentions_street(text: Column, aliases: list[str] = TARGET_STREET_ALIASES) -> Column:
+    """Whether the folded text holds one of the aliases; NULL text holds none."""
+    folded = F.trim(R.fold_text(text))
+    return F.coalesce(F.exists(F.array(*[F.lit(a) for a in aliases]), lambda a: folded.contains(a)), F.lit(False))
+
+
 def address_relevance(contracts: DataFrame, procurements: DataFrame,
                       aliases: list[str] = TARGET_STREET_ALIASES) -> DataFrame:
-    def hit(c: Column) -> Column:
-        folded = F.trim(R.fold_text(c))
-        out = F.lit(False)
-        for a in aliases:
-            out = out | F.coalesce(folded.contains(a), F.lit(False))
-        return out
-
     j = contracts.select("contract_id", "procurement_id", "execution_address").join(
         procurements.select("procurement_id", "subject"), "procurement_id", "left")
-    kind = F.when(hit(F.col("execution_address")), "execution_address").when(hit(F.col("subject")), "subject")
+    kind = F.when(mentions_street(F.col("execution_address"), aliases), "execution_address").when(
+        mentions_street(F.col("subject"), aliases), "subject")
     return j.withColumn("match_type", kind).filter(F.col("match_type").isNotNull()).select(
         "contract_id", "procurement_id", "match_type",
         F.when(F.col("match_type") == "execution_address", "main").otherwise("context").alias("layer"))

@@ -69,6 +69,22 @@ def cross_bid_pairs(events: DataFrame) -> DataFrame:
     )
 
 
+def near_bid_pairs(events: DataFrame, delta: float = 5) -> DataFrame:
+    """Pairs of bids by different bidders of one procurement at most ``delta`` seconds apart.
+
+    Joined on time buckets of that width, so that distant bids never meet.
+    """
+    width = int(delta * MICROS)
+    e = _timed(events).select("procurement_id", "bid_id", "participant_inn", "_t", F.floor(F.col("_t") / width).alias("_slot"))
+    first = e.withColumn("_slot", F.explode(F.array("_slot", F.col("_slot") + 1))).alias("a")
+    second = e.alias("b")
+    earlier = F.struct("a._t", "a.bid_id") < F.struct("b._t", "b.bid_id")
+    j = first.join(second, (F.col("a.procurement_id") == F.col("b.procurement_id")) & (F.col("a._slot") == F.col("b._slot")) & earlier
+                   & (F.col("b._t") - F.col("a._t") <= width) & (F.col("a.participant_inn") != F.col("b.participant_inn")))
+    return j.select(F.col("a.procurement_id").alias("procurement_id"), F.col("a.participant_inn").alias("inn_a"),
+                    F.col("b.participant_inn").alias("inn_b"))
+
+
 def _pairs(c: Column) -> Column:
     return c * (c - 1) / 2
 
@@ -152,8 +168,8 @@ def _explode_blocks(events: DataFrame, plan: DataFrame) -> DataFrame:
     ).withColumn("_group", group)
 
 
-def spread_for_python(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition rows for a CPU-heavy pandas stage with a fixed partition count.
+def spread_work(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition rows for a CPU-heavy stage with a fixed partition count.
 
     The rows are few bytes but much work, so AQE would coalesce them into one or two
     partitions; an explicit count is never coalesced, and the following grouping by
@@ -212,7 +228,7 @@ def _null_histogram(events: DataFrame, testable: DataFrame, delta: float, permut
     cols = ["procurement_id", "bid_id", "participant_inn", "_t"]
     e = _timed(events).select(*cols, (F.col(stratum) if stratum else F.lit(None).cast("string")).alias("_stratum"))
     blocked = _explode_blocks(e, plan)
-    hist = spread_for_python(blocked, "_group", "_block").groupBy("_group", "_block").applyInPandas(
+    hist = spread_work(blocked, "_group", "_block").groupBy("_group", "_block").applyInPandas(
         _histogram_kernel(delta, permutations, seed, stratum is not None), HIST_SCHEMA
     )
     return hist.groupBy("procurement_id", "null_near").agg(F.sum("freq").alias("freq"))
@@ -363,7 +379,7 @@ def pair_synchrony_test(events: DataFrame, delta: float = 5, permutations: int =
     plan = _block_plan(testable, permutations)
     e = _timed(events).select("procurement_id", "bid_id", "participant_inn", "_t")
     blocked = _explode_blocks(e, plan)
-    res = spread_for_python(blocked, "_group", "_block").groupBy("_group", "_block").applyInPandas(
+    res = spread_work(blocked, "_group", "_block").groupBy("_group", "_block").applyInPandas(
         _pair_kernel(delta, permutations, seed), PAIR_SCHEMA
     )
     out = res.groupBy("procurement_id", "inn_a", "inn_b").agg(

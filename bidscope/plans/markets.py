@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidscope.operators import markets as M
 from bidscope.operators import prices as P
+from bidscope.operators.lots import lot_price_steps as price_steps_of_lots
 from bidscope.plans.core import Core
 
 
@@ -78,6 +79,11 @@ def rotation_test(spark: SparkSession, base: str) -> DataFrame:
     return M.rotation_test(c.participations, c.procurements)
 
 
+def rotation_permutation_test(spark: SparkSession, base: str) -> DataFrame:
+    c = Core(spark, base)
+    return M.rotation_permutation_test(c.participations, c.procurements)
+
+
 def distinct_bidders_approx(spark: SparkSession, base: str) -> DataFrame:
     c = Core(spark, base)
     return M.distinct_bidders_approx(c.participations, c.procurements)
@@ -90,3 +96,8 @@ def price_clusters(spark: SparkSession, base: str) -> DataFrame:
 def peer_suppliers(spark: SparkSession, base: str) -> DataFrame:
     c = Core(spark, base)
     return M.peer_suppliers(c.participations, c.procurements)
+
+
+def lot_price_steps(spark: SparkSession, base: str) -> DataFrame:
+    t = Core(spark, base).t
+    return price_steps_of_lots(t.lots, t.lot_bids)

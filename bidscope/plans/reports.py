@@ -7,6 +7,11 @@ non-ASCII characters; CSV files always have a header, also when empty.
 
 from __future__ import annotations
 
+import hashlib
+import time
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,8 @@ from bidscope.operators import prices as P
 from bidscope.operators import synchrony as Y
 from bidscope.plans.contracts import Audit
 from bidscope.plans.core import Core
+from bidscope.session import shared_dir
+from bidscope.sources.tables import read_if_written
 
 CAVEAT = ("Screening indicators for manual review. They are not findings of collusion or other wrongdoing; "
           "every flag needs documents and an explanation of legitimate causes before any conclusion.")
@@ -29,6 +36,37 @@ def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").json(path)
 
 
+def write_table(df: DataFrame, path: str) -> None:
+    df.write.mode("errorifexists").parquet(path)
+
+
+def report_dir(spark: SparkSession, base: str, name: str) -> str:
+    """Where the reports of one job over one input folder are kept."""
+    return f"{shared_dir(spark)}/reports-{hashlib.sha256(base.encode()).hexdigest()[:16]}/{name}"
+
+
+def new_report_path(spark: SparkSession, base: str, name: str) -> str:
+    """A folder for one run's report. It sorts by time and is never that of another run."""
+    return f"{report_dir(spark, base, name)}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(spark: SparkSession, base: str, name: str, result: DataFrame, write: Callable[[DataFrame, str], None]) -> DataFrame:
+    """Compute a result once, write it as this run's report and return it."""
+    path = new_report_path(spark, base, name)
+    result = result.checkpoint()
+    write(result, path)
+    return result
+
+
+def log_once(spark: SparkSession, base: str, name: str, rows: DataFrame) -> DataFrame:
+    """Append the rows that a log doesn't hold yet, and return all rows of this run."""
+    path = report_dir(spark, base, name)
+    rows = rows.checkpoint()
+    known = read_if_written(spark, path)
+    (rows if known is None else rows.subtract(known)).write.mode("append").parquet(path)
+    return rows
+
+
 def with_parameters(summary: DataFrame, params: dict) -> DataFrame:
     """The summary rows plus a struct of the run parameters and the caveat."""
     p = F.struct(*[F.lit(v).alias(k) for k, v in params.items()])

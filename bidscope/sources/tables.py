@@ -11,12 +11,6 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-STAGING_TABLES = ("procurements_raw", "participants_raw", "contracts_raw", "bids_raw")
-EVIDENCE_TABLES = (
-    "corporate_links", "registry_extracts", "platform_logs", "evidence_documents", "execution_events",
-)
-AUDIT_TABLES = ("contract_records", "card_pages", "export_files")
-
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -93,3 +87,11 @@ class Tables:
     @cached_property
     def execution_events(self) -> DataFrame:
         return self.read("execution_events")
+
+    @cached_property
+    def lots(self) -> DataFrame:
+        return self.read("lots")
+
+    @cached_property
+    def lot_bids(self) -> DataFrame:
+        return self.read("lot_bids")
