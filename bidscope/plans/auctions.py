@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidscope.operators import bids as B
 from bidscope.operators import synchrony as Y
+from bidscope.plans import reports
 from bidscope.plans.core import Core
 
 DELTA_SECONDS = 5
@@ -25,7 +28,10 @@ def synchrony_statistic(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bid_synchrony_permutation_test(spark: SparkSession, base: str) -> DataFrame:
-    return Y.synchrony_permutation_test(clean_bid_events(spark, base), DELTA_SECONDS, PERMUTATIONS)
+    """The test of every procurement, also written as JSON with its parameters."""
+    tests = Y.synchrony_permutation_test(clean_bid_events(spark, base), DELTA_SECONDS, PERMUTATIONS)
+    return reports.publish(spark, base, "bid_synchrony", tests,
+                           partial(reports.write_synchrony_report, delta=DELTA_SECONDS, permutations=PERMUTATIONS))
 
 
 def pair_synchrony_test(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidscope.operators import markets as M
 from bidscope.operators import prices as P
 from bidscope.operators.lots import lot_price_steps as price_steps_of_lots
+from bidscope.plans import reports
 from bidscope.plans.core import Core
 
 
@@ -31,8 +32,13 @@ def rank_by_reduction(spark: SparkSession, base: str) -> DataFrame:
 
 
 def price_reduction_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """All priced participations by reduction, also written as a report with its summary."""
     c = Core(spark, base)
-    return P.ranked_reductions(P.price_metrics(c.participations, c.procurements), c.procurements)
+    out = reports.new_report_path(spark, base, "price_reduction")
+    metrics = P.price_metrics(c.participations, c.procurements)
+    ranked = P.ranked_reductions(metrics, c.procurements).checkpoint()
+    reports.write_price_report(ranked, P.reduction_summary(metrics, c.participations, c.procurements), out)
+    return ranked
 
 
 def enrich_participations(spark: SparkSession, base: str) -> DataFrame:

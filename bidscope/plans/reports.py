@@ -16,10 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidscope.operators import contract_audit as A
-from bidscope.operators import prices as P
-from bidscope.operators import synchrony as Y
-from bidscope.plans.contracts import Audit
-from bidscope.plans.core import Core
+from bidscope.operators.synchrony import DEFAULT_SEED
 from bidscope.session import shared_dir
 from bidscope.sources.tables import read_if_written
 
@@ -74,32 +71,27 @@ def with_parameters(summary: DataFrame, params: dict) -> DataFrame:
                           F.lit(CAVEAT).alias("caveat"))
 
 
-def write_price_report(spark: SparkSession, base: str, out: str) -> None:
-    c = Core(spark, base)
-    metrics = P.price_metrics(c.participations, c.procurements)
-    write_csv(P.ranked_reductions(metrics, c.procurements), f"{out}/ranked_reductions")
-    summary = P.reduction_summary(metrics, c.participations, c.procurements)
+def write_price_report(ranked: DataFrame, summary: DataFrame, out: str) -> None:
+    write_csv(ranked, f"{out}/ranked_reductions")
     params = {"winner_rule": "role contains 'победитель' ignoring case",
               "strict_winner_rule": "role starts with 'победитель' ignoring case",
               "quantiles": "linear interpolation, position p*(n-1)"}
     write_json(with_parameters(summary, params).coalesce(1), f"{out}/summary")
 
 
-def write_contract_audit(spark: SparkSession, base: str, out: str) -> None:
-    a = Audit(spark, base)
-    rows = A.contract_status_audit(a.flat, a.attached, a.hits)
+def write_contract_audit(rows: DataFrame, summary: DataFrame, out: str) -> None:
     write_csv(rows, f"{out}/contracts_csv")
     write_json(rows, f"{out}/contracts_json")
-    summary = A.contract_audit_summary(a.records, a.flat, a.attached, a.hits)
+    write_audit_summary(summary, f"{out}/summary")
+
+
+def write_audit_summary(summary: DataFrame, path: str) -> None:
     params = {"allowed_hosts": ",".join(A.ALLOWED_AUTHORITIES), "categories": ",".join(A.STATUS_STEMS)}
-    write_json(with_parameters(summary, params).coalesce(1), f"{out}/summary")
+    write_json(with_parameters(summary, params).coalesce(1), path)
 
 
-def write_synchrony_report(spark: SparkSession, base: str, out: str, delta: float = 5,
-                           permutations: int = 10000, seed: int = Y.DEFAULT_SEED) -> None:
-    events = Y.require_rows(Y.clean_bid_events(Core(spark, base).bids), "synchrony report")
-    tests = Y.synchrony_permutation_test(events, delta, permutations, seed)
+def write_synchrony_report(tests: DataFrame, path: str, delta: float, permutations: int, seed: int = DEFAULT_SEED) -> None:
     params = {"delta_seconds": float(delta), "permutations": permutations, "seed": seed,
               "null_model": "bidder labels permuted uniformly among a procurement's bids, keeping times and counts",
               "statistic": "share of cross-bidder bid pairs with gap <= delta"}
-    write_json(with_parameters(tests, params), f"{out}/tests")
+    write_json(with_parameters(tests, params), path)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 import pytest
 
+from bidscope.functions.stats import chi2_sf
 from bidscope.operators import markets, models
 from bidscope.sources import exports
 from bidscope.sources.tables import read_if_written
@@ -44,3 +46,11 @@ def test_only_a_missing_table_counts_as_unwritten(spark, tmp_path):
     (tmp_path / "broken" / "part-0.parquet").write_bytes(b"not parquet")
     with pytest.raises(Exception, match="(?i)parquet|footer"):
         read_if_written(spark, str(tmp_path / "broken"))
+
+
+def test_chi_square_tail_of_a_very_large_market():
+    # Wilson and Hilferty's normal approximation is exact to five places at this size.
+    df, x = 1_000_000, 999_000.0
+    z = ((x / df) ** (1 / 3) - (1 - 2 / (9 * df))) / (2 / (9 * df)) ** 0.5
+    assert chi2_sf(x, df) == pytest.approx(0.5 * math.erfc(z / 2**0.5), abs=1e-5)
+    assert chi2_sf(1_001_000.0, df) == pytest.approx(0.2397, abs=1e-3)

@@ -1,28 +1,54 @@
-"""Report sinks: header CSV, UTF-8 JSON with parameters and caveat, no overwrite."""
+"""Reports that jobs leave behind: header CSV, UTF-8 JSON with parameters and caveat, no overwrite."""
 
 from __future__ import annotations
 
 import glob
 import json
-import os
-import tempfile
 
 import pytest
 
-from bidscope.plans import reports
+from bidscope.plans import auctions, contracts, dossiers, markets, reports
+
+
+def _runs(spark, base, name):
+    return sorted(glob.glob(reports.report_dir(spark, base, name).removeprefix("file:") + "/*"))
+
+
+def _lines(folder):
+    return [line for part in glob.glob(f"{folder}/part-*") for line in open(part, encoding="utf-8")]
 
 
 def test_price_report_files(spark, sf0001):
-    out = os.path.join(tempfile.mkdtemp(prefix="report-test-"), "price")
-    reports.write_price_report(spark, sf0001, out)
-    csv_parts = sorted(glob.glob(os.path.join(out, "ranked_reductions", "part-*.csv")))
-    header = open(csv_parts[0], encoding="utf-8").readline().strip()
-    assert header == "rank,procurement_id,participant_inn,region,year,nmck,final_price,reduction_pct,winner_flag"
-    lines = [json.loads(x) for p in glob.glob(os.path.join(out, "summary", "part-*.json"))
-             for x in open(p, encoding="utf-8")]
-    assert any(r["summary"]["scope"] == "all" for r in lines)
-    assert all(r["caveat"].startswith("Screening indicators") for r in lines)
-    raw = "".join(open(p, encoding="utf-8").read() for p in glob.glob(os.path.join(out, "summary", "part-*.json")))
-    assert "победитель" in raw  # non-ASCII kept as text, not escaped
-    with pytest.raises(Exception):
-        reports.write_price_report(spark, sf0001, out)
+    ranked = markets.price_reduction_ranking(spark, sf0001)
+    out = _runs(spark, sf0001, "price_reduction")[-1]
+    table = _lines(f"{out}/ranked_reductions")
+    header = "rank,procurement_id,participant_inn,region,year,nmck,final_price,reduction_pct,winner_flag"
+    assert table[0].strip() == header
+    assert sum(line.strip() != header for line in table) == ranked.count()
+    summary = _lines(f"{out}/summary")
+    rows = [json.loads(line) for line in summary]
+    assert any(r["summary"]["scope"] == "all" for r in rows)
+    assert all(r["caveat"].startswith("Screening indicators") for r in rows)
+    assert "победитель" in "".join(summary)  # non-ASCII kept as text, not escaped
+    with pytest.raises(Exception, match="(?i)exist"):
+        reports.write_price_report(ranked, ranked, out)
+
+
+def test_audit_and_register_leave_a_report_per_run(spark, sf0001):
+    for _ in range(2):
+        audited = contracts.contract_status_audit(spark, sf0001)
+    runs = _runs(spark, sf0001, "contract_status_audit")
+    assert len(runs) == 2
+    assert all(len(_lines(f"{run}/contracts_json")) == audited.count() for run in runs)
+    counts = contracts.contract_audit_summary(spark, sf0001).first().asDict()
+    assert json.loads(_lines(_runs(spark, sf0001, "contract_audit_summary")[-1])[0])["summary"] == counts
+    register = dossiers.address_register(spark, sf0001)
+    assert _lines(_runs(spark, sf0001, "address_register")[-1])[0].strip() == ",".join(register.columns)
+
+
+def test_synchrony_report_names_its_parameters(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(auctions, "PERMUTATIONS", 100)
+    tests = auctions.bid_synchrony_permutation_test(spark, sf0001)
+    rows = [json.loads(line) for line in _lines(_runs(spark, sf0001, "bid_synchrony")[-1])]
+    assert len(rows) == tests.count()
+    assert {r["parameters"]["permutations"] for r in rows} == {100}
