@@ -11,76 +11,66 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidscope.functions import rules as R
-from bidscope.operators.links import TARGET_STREET_ALIASES
-
-
-def register_searches(contracts: DataFrame, procurements: DataFrame,
-                      aliases: list[str] = TARGET_STREET_ALIASES) -> DataFrame:
-    """One register search per street alias over execution address and procurement subject:
-    (search_no, source_query, procurement_id, contract_id, matched_in)."""
-    j = contracts.select("contract_id", "procurement_id", "execution_address").join(
-        procurements.select("procurement_id", "subject"), "procurement_id", "left")
-    addr = F.trim(R.fold_text(F.col("execution_address")))
-    subj = F.trim(R.fold_text(F.col("subject")))
-    hits = []
-    for i, a in enumerate(aliases):
-        where = F.when(F.coalesce(addr.contains(a), F.lit(False)), "execution_address").when(
-            F.coalesce(subj.contains(a), F.lit(False)), "subject")
-        hits.append(j.select(F.lit(i + 1).alias("search_no"), F.lit(a).alias("source_query"), "procurement_id",
-                             "contract_id", where.alias("matched_in")).filter(F.col("matched_in").isNotNull()))
-    out = hits[0]
-    for h in hits[1:]:
-        out = out.unionByName(h)
-    return out
+from bidscope.operators.synchrony import near_bid_pairs
+
+
+SEARCH = ["source", "register", "law", "role", "query_text"]
+# The source whose records are kept when others hold them too.
+OFFICIAL_SOURCE = "register"
 
 
-def union_searches(searches: DataFrame) -> DataFrame:
-    """Every search hit, flagged as kept or excluded by procurement and by contract number.
+def search_hits(responses: DataFrame) -> DataFrame:
+    """Every record of every answered search page, with its contract number or notice number."""
+    hits = responses.filter(F.col("status") == "ok").select(
+        "response_id", *SEARCH, "page", "fetched_at", F.posexplode("records").alias("position", "_r"))
+    number, contracts = R.blank_to_null("_r.reg_number"), F.col("register") == "contracts"
+    return hits.select(
+        "response_id", "position", *SEARCH, "page", "fetched_at", number.alias("number"), F.when(contracts, number).alias("contract_id"),
+        F.coalesce(R.blank_to_null("_r.procurement_id"), F.when(~contracts, number)).alias("procurement_id"), F.col("_r.subject").alias("subject"))
 
-    The earliest search wins (then the smallest contract id); a later copy is excluded
-    with the reason, so nothing disappears without a log line.
+
+def union_searches(responses: DataFrame) -> DataFrame:
+    """Every search hit, flagged as kept or excluded by procedure and by contract number.
+
+    The official register's hit is kept before those of aggregators, then the earliest. Every
+    other hit stays as a log line with the reason for its exclusion.
     """
-    order = [F.col("search_no"), F.col("contract_id")]
-    by_proc = Window.partitionBy("procurement_id").orderBy(*order)
-    by_contract = Window.partitionBy("contract_id").orderBy(*order)
-    # Direct awards have no procedure; they skip the procedure window instead of
-    # landing together in one window partition.
-    with_proc = searches.filter(F.col("procurement_id").isNotNull()).withColumn(
-        "kept_by_procedure", F.row_number().over(by_proc) == 1)
-    without = searches.filter(F.col("procurement_id").isNull()).withColumn("kept_by_procedure", F.lit(True))
-    x = with_proc.unionByName(without).withColumn("kept_by_contract", F.row_number().over(by_contract) == 1)
-    reason = F.when(~F.col("kept_by_contract"), "duplicate contract number").when(
-        ~F.col("kept_by_procedure"), "duplicate procedure")
-    return x.withColumn("exclusion_reason", reason)
-
-
-def completeness_reconciliation(records: DataFrame, contracts_raw: DataFrame, procurements: DataFrame,
-                                contracts: DataFrame) -> DataFrame:
-    """Distinct registry numbers per source, law and role against the rows each source claims.
-
-    Sources are never added together: each row states one source's own count, the
-    rows it delivered, and how many of its numbers the other source also holds.
+    order = [F.col("source") != OFFICIAL_SOURCE, "source", "fetched_at", "response_id", "position"]
+
+    def first(key: str) -> Column:
+        # Hits without a key are no copies of each other and must not meet in one window partition.
+        alone = F.concat_ws(":", F.lit("no key"), "response_id", "position")
+        return F.row_number().over(Window.partitionBy(F.coalesce(key, alone)).orderBy(*order)) == 1
+
+    flagged = search_hits(responses).drop("number").withColumn("kept_by_contract", first("contract_id")).withColumn(
+        "kept_by_procedure", first("procurement_id"))
+    reason = F.when(F.coalesce("contract_id", "procurement_id").isNull(), "no number").when(
+        ~F.col("kept_by_contract"), "duplicate contract number").when(~F.col("kept_by_procedure"), "duplicate procedure")
+    return flagged.withColumn("exclusion_reason", reason)
+
+
+def completeness_reconciliation(responses: DataFrame) -> DataFrame:
+    """Distinct numbers that each source delivered against the totals it claims, by register, law and role.
+
+    A search's claim is the largest total that any of its pages states. ``found_in_searches`` counts
+    distinct numbers search by search, as the claims do; ``distinct_numbers`` counts each number once.
+    Sources are never added together. ``missing_pages`` were never answered.
     """
-    law = contracts.select("contract_id", "procurement_id").join(
-        procurements.select("procurement_id", "law"), "procurement_id", "left").select(
-        F.col("contract_id").alias("registry_number"), "law")
-    search = records.filter(F.col("reg_number").isNotNull() & (F.col("reg_number") != "")).select(
-        F.lit("contract_search").alias("source"), F.col("reg_number").alias("registry_number"),
-        F.when(F.col("query_inn") == F.col("customer.inn"), "customer").otherwise("supplier").alias("role"))
-    export = contracts_raw.select(F.lit("register_export").alias("source"),
-                                  R.blank_to_null("contract_id").alias("registry_number"),
-                                  F.lit("customer").alias("role")).filter(F.col("registry_number").isNotNull())
-    rows = search.unionByName(export).join(law, "registry_number", "left")
-    numbers = rows.select("source", "registry_number").distinct()
-    other = numbers.select(F.col("registry_number"), F.col("source").alias("_other"))
-    cross = numbers.join(other, "registry_number").filter(F.col("source") != F.col("_other")).select(
-        "source", "registry_number").distinct().withColumn("_both", F.lit(True))
-    tagged = rows.join(cross, ["source", "registry_number"], "left")
-    return tagged.groupBy("source", "law", "role").agg(
-        F.count_distinct("registry_number").alias("registry_numbers"),
-        F.count(F.lit(1)).alias("claimed_rows"),
-        F.count_distinct(F.when(F.col("_both"), F.col("registry_number"))).alias("also_in_other_source"),
-    )
+    answered = F.col("status") == "ok"
+    searches = responses.groupBy(*SEARCH).agg(
+        F.max("records_total").alias("claimed"),
+        F.greatest(F.max("pages_total") - F.count_distinct(F.when(answered, F.col("page"))), F.lit(0)).alias("missing"))
+    group = SEARCH[:-1]
+    claims = searches.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("searches"), F.count_if(F.col("claimed").isNull()).alias("searches_without_claim"),
+        F.sum("claimed").alias("claimed_total"), F.sum("missing").alias("missing_pages"))
+    per_search = search_hits(responses).filter(F.col("number").isNotNull()).select(*SEARCH, "number").distinct()
+    found = per_search.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("found_in_searches"), F.count_distinct("number").alias("distinct_numbers"))
+    same = [claims[c].eqNullSafe(found[c]) for c in group]
+    return claims.join(found, same, "left").select(
+        *[claims[c] for c in group], "searches", "searches_without_claim", "claimed_total",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("found_in_searches", "distinct_numbers", "missing_pages")])
 
 
 def _grade(c: Column) -> Column:
@@ -138,16 +128,7 @@ def review_priority(links_on_day: DataFrame, technical: DataFrame, documents: Da
 
 
 def close_bid_pairs(events: DataFrame, delta: float = 5, min_pairs: int = 3) -> DataFrame:
-    """Bidder pairs of a procurement with at least ``min_pairs`` bid pairs within ``delta`` s,
-    joined on one-delta time buckets (a band join, never all pairs)."""
-    us = int(delta * 1_000_000)
-    e = events.select("procurement_id", "participant_inn", "bid_id", F.unix_micros("submitted_at").alias("_t"))
-    e = e.withColumn("_b", F.floor(F.col("_t") / us))
-    a = e.alias("a")
-    b = e.withColumn("_b", F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1))).alias("b")
-    j = a.join(b, (F.col("a.procurement_id") == F.col("b.procurement_id")) & (F.col("a._b") == F.col("b._b"))
-               & (F.col("a.participant_inn") < F.col("b.participant_inn"))
-               & (F.abs(F.col("a._t") - F.col("b._t")) <= us))
-    return j.groupBy(F.col("a.procurement_id").alias("procurement_id"), F.col("a.participant_inn").alias("inn_a"),
-                     F.col("b.participant_inn").alias("inn_b")).agg(
-        F.count_distinct("a.bid_id", "b.bid_id").alias("close_pairs")).filter(F.col("close_pairs") >= min_pairs)
+    """Bidder pairs of a procurement with at least ``min_pairs`` bid pairs within ``delta`` seconds."""
+    return near_bid_pairs(events, delta).groupBy(
+        "procurement_id", F.least("inn_a", "inn_b").alias("inn_a"), F.greatest("inn_a", "inn_b").alias("inn_b")).agg(
+        F.count(F.lit(1)).alias("close_pairs")).filter(F.col("close_pairs") >= min_pairs)

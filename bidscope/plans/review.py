@@ -11,13 +11,11 @@ from bidscope.plans.core import Core
 
 
 def union_searches(spark: SparkSession, base: str) -> DataFrame:
-    c = Core(spark, base)
-    return V.union_searches(V.register_searches(c.contracts, c.procurements))
+    return V.union_searches(Core(spark, base).t.search_responses)
 
 
 def completeness_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    c = Core(spark, base)
-    return V.completeness_reconciliation(c.t.contract_records, c.t.contracts_raw, c.procurements, c.contracts)
+    return V.completeness_reconciliation(Core(spark, base).t.search_responses)
 
 
 def review_priority(spark: SparkSession, base: str) -> DataFrame:

@@ -95,3 +95,7 @@ class Tables:
     @cached_property
     def lot_bids(self) -> DataFrame:
         return self.read("lot_bids")
+
+    @cached_property
+    def search_responses(self) -> DataFrame:
+        return self.read("search_responses")
