@@ -1,16 +1,17 @@
 """Lines that recur across documents, found with a fixed-depth tree of line templates.
 
 As log parsers do, lines are sorted into the leaves of a tree by their number of words and
-their first words. Words with digits or an @ are variable fields from the start. In a leaf
-that many documents reach, words that most of its lines share are constant and all others
-variable; lines that agree with enough constant words follow the leaf's template. Any other
-line is a template of its own. A template that enough documents have is boilerplate: it stays
-in the first of them and is dropped from the others.
+their first words. Numbers, codes and addresses are variable fields from the start, if the
+words around them say enough to know the line by. In a leaf that many documents reach, words
+that most of its lines share are constant and all others variable; lines that agree with
+enough constant words follow the leaf's template. Any other line is a template of its own, to
+the letter. A template that enough documents have is boilerplate: it stays in the first of
+them and is dropped from the others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.llm.blocks import stored
@@ -22,23 +23,40 @@ LEAST_DOCUMENTS = 3
 CONSTANT = 0.5
 #: Share of a line's words that must be constant words of its leaf.
 SIMILAR = 0.7
+#: Constant words that a line with masked fields must have to be known by them.
+LEAST_WORDS = 3
+#: Constant words that a leaf's template must have after the first ones, which all lines of the leaf share anyway.
+LEAST_LATER_WORDS = 4
 FIELD = "<*>"
+# Addresses and handles; numbers, dates and codes. Letters of other scripts around them aren't part of them.
+_FIELDS = r"(?<![\w.+-])[\w.+-]*+@[\w.-]*+|(?<![A-Za-z])[A-Za-z]*+\d\w*+(?:[.,:/-]\d\w*+)*+"
+
+
+def _is_constant(word: Column) -> Column:
+    return word.rlike(r"\pL") & ~word.contains(FIELD)
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, text) rows to (doc_id, line, words, leaf, template), a row for each line with a word.
 
     ``line`` counts from 0 and words stand between single spaces; ``leaf`` and ``template`` are
-    hashes of the line's place in the tree and of the line with its variable fields masked.
+    hashes of the line's place in the tree and of the line, with its variable fields masked if
+    enough constant words are left. Lines too short for a common template have a leaf of their own.
     """
-    fields = F.regexp_replace("line_text", r"(?<!\S)[^\s\d@]*+[\d@]\S*", FIELD)
     lines = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "line_text")).select(
         "doc_id", "line", F.btrim("line_text", F.lit(" \t\x0b\x0c\r")).alias("line_text")).filter("line_text != ''")
     # Few lines have fields, and looking for one character is much cheaper than masking.
-    masked = lines.select("doc_id", "line", F.when(F.col("line_text").rlike(r"[\d@]"), fields).otherwise(
-        F.col("line_text")).alias("masked"))
-    words = masked.select("doc_id", "line", F.xxhash64("masked").alias("template"), F.split("masked", " ").alias("words"))
-    return words.select("doc_id", "line", "words", F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)).alias("leaf"), "template")
+    has_fields = F.col("line_text").rlike(r"[\d@]")
+    masked = lines.select("doc_id", "line", "line_text", F.when(has_fields, F.regexp_replace("line_text", _FIELDS, FIELD)).alias("masked"))
+    words = masked.select("doc_id", "line", "line_text", "masked", F.split(F.coalesce("masked", "line_text"), " ").alias("words"))
+    constant = F.when(F.col("masked").isNotNull(), F.size(F.filter("words", _is_constant)))
+    later = F.when(F.col("masked").isNotNull(), F.size(F.filter("words", lambda word, at: (at >= DEPTH) & _is_constant(word)))).otherwise(
+        F.size("words") - DEPTH)
+    known = (constant >= LEAST_WORDS) & (constant >= SIMILAR * F.size("words"))
+    hashed = words.select("doc_id", "line", "words", later.alias("later"), F.xxhash64(
+        F.when(known, F.col("masked")).otherwise(F.col("line_text"))).alias("template"))
+    leaf = F.when(F.col("later") >= LEAST_LATER_WORDS, F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH))).otherwise(F.col("template"))
+    return hashed.select("doc_id", "line", "words", leaf.alias("leaf"), "template")
 
 
 def _leaf_templates(docs: DataFrame, counted: DataFrame, least_documents: int) -> DataFrame:
@@ -54,8 +72,9 @@ def _leaf_templates(docs: DataFrame, counted: DataFrame, least_documents: int) -
     constant = placed.groupBy("leaf", "at", "word").agg(F.sum("n").alias("n"), F.first("lines").alias("lines")).filter(
         F.col("n") > CONSTANT * F.col("lines")).select("leaf", "at", "word")
     return placed.join(constant, ["leaf", "at", "word"]).groupBy("leaf", "template").agg(
-        F.count(F.lit(1)).alias("shared"), F.first("size").alias("size")).filter(
-        F.col("shared") >= SIMILAR * F.col("size")).select("leaf", "template")
+        F.count(F.lit(1)).alias("shared"), F.count_if((F.col("at") >= DEPTH) & _is_constant(F.col("word"))).alias("later"),
+        F.first("size").alias("size")).filter(
+        (F.col("shared") >= SIMILAR * F.col("size")) & (F.col("later") >= LEAST_LATER_WORDS)).select("leaf", "template")
 
 
 def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:

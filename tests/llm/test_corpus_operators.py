@@ -113,6 +113,16 @@ def test_recurring_lines_stay_in_the_first_document(spark):
     assert rows[9].text is None and rows[10].text == ""
 
 
+def test_lines_that_only_look_alike_stay(spark):
+    things = ["bread", "soup", "paper", "wine"]
+    texts = [(i, f"{i}2 3{i} 5{i}\nHow to make {thing}\n{thing}{i}@example.com\n第{i}章{'春夏秋冬'[i]}天的故事") for i, thing in enumerate(things)]
+    rows = {r.doc_id: r for r in template_lines.drop_recurring_lines(_docs(spark, texts)).collect()}
+    assert {i: r.text for i, r in rows.items()} == dict(texts)
+    notice = "This site is run by {} and all of its pages may be read free of charge"
+    texts = [(i, notice.format(name)) for i, name in enumerate(things)]
+    assert [r.text for r in template_lines.drop_recurring_lines(_docs(spark, texts)).orderBy("doc_id").collect()] == [texts[0][1], "", "", ""]
+
+
 def test_main_text_of_a_page(spark):
     html = ("<html><head><title>T</title></head><body><nav><a href='/'>Home</a></nav><div class='cookie-notice'>We use cookies</div>"
             "<article><h1>Head &amp; tail</h1><p>First <b>para\n graph</b> with enough text.<p>Second &lt;one&gt;.<script>var p='</p>'</script></article>"
