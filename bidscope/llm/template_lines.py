@@ -6,7 +6,8 @@ words around them say enough to know the line by. In a leaf that many documents
 that most of its lines share are constant and all others variable; lines that agree with
 enough constant words follow the leaf's template. Any other line is a template of its own, to
 the letter. A template that enough documents have is boilerplate: it stays in the first of
-them and is dropped from the others.
+them and is dropped from the others. Long lines hardly recur by chance, so two documents that
+have the same one are enough.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ from pyspark.sql import functions as F
 from bidscope.llm.blocks import stored
 
 DEPTH = 3
+#: Bytes from which a line is long: some 35 English words or 65 Chinese characters.
+LONG_LINE = 200
+#: A long line is dropped if so many documents have it to the letter.
+LEAST_LONG_DOCUMENTS = 2
 #: A template is dropped if so many documents have it.
 LEAST_DOCUMENTS = 3
 #: Share of a leaf's lines that must have a word for it to be constant there.
@@ -37,11 +42,12 @@ def _is_constant(word: Column) -> Column:
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) rows to (doc_id, line, words, leaf, template), a row for each line with a word.
+    """(doc_id, text) rows to (doc_id, line, words, leaf, template, passage), a row for each line with a word.
 
     ``line`` counts from 0 and words stand between single spaces; ``leaf`` and ``template`` are
     hashes of the line's place in the tree and of the line, with its variable fields masked if
     enough constant words are left. Lines too short for a common template have a leaf of their own.
+    ``passage`` is the hash of a long line as it stands, and NULL for others.
     """
     lines = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "line_text")).select(
         "doc_id", "line", F.btrim("line_text", F.lit(" \t\x0b\x0c\r")).alias("line_text")).filter("line_text != ''")
@@ -54,9 +60,10 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
         F.size("words") - DEPTH)
     known = (constant >= LEAST_WORDS) & (constant >= SIMILAR * F.size("words"))
     hashed = words.select("doc_id", "line", "words", later.alias("later"), F.xxhash64(
-        F.when(known, F.col("masked")).otherwise(F.col("line_text"))).alias("template"))
+        F.when(known, F.col("masked")).otherwise(F.col("line_text"))).alias("template"),
+        F.when(F.octet_length("line_text") >= LONG_LINE, F.xxhash64("line_text")).alias("passage"))
     leaf = F.when(F.col("later") >= LEAST_LATER_WORDS, F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH))).otherwise(F.col("template"))
-    return hashed.select("doc_id", "line", "words", leaf.alias("leaf"), "template")
+    return hashed.select("doc_id", "line", "words", leaf.alias("leaf"), "template", "passage")
 
 
 def _leaf_templates(docs: DataFrame, counted: DataFrame, least_documents: int) -> DataFrame:
@@ -89,13 +96,16 @@ def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) ->
     recurring = stored(common.join(together.drop("n"), "leaf").select("leaf", "template", "first_doc").unionByName(
         counted.filter(F.col("n") >= least_documents).join(common, ["leaf", "template"], "left_anti").select(
             "leaf", "template", "first_doc")))
+    passages = stored(lines.filter("passage IS NOT NULL").groupBy("passage").agg(
+        F.count_distinct("doc_id").alias("n"), F.min("doc_id").alias("first_doc")).filter(F.col("n") >= LEAST_LONG_DOCUMENTS).drop("n"))
     # These tables grow with the corpus, so they are merged in, never broadcast.
-    return lines.join(recurring.hint("merge"), ["leaf", "template"]).filter(F.col("doc_id") != F.col("first_doc")).groupBy(
-        "doc_id").agg(F.collect_set("line").alias("lines"))
+    found = lines.join(recurring.hint("merge"), ["leaf", "template"]).select("doc_id", "line", "first_doc").unionByName(
+        lines.filter("passage IS NOT NULL").join(passages.hint("merge"), "passage").select("doc_id", "line", "first_doc"))
+    return found.filter(F.col("doc_id") != F.col("first_doc")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """Documents without the lines whose template at least ``least_documents`` documents have.
+    """Documents without the lines whose template at least ``least_documents`` documents have, or two if the line is long.
 
     The document with the smallest doc_id keeps its lines, so no content is lost. Every input
     row stays, with all its columns; only ``text`` changes, and ``dropped_lines`` is added (an

@@ -123,6 +123,13 @@ def test_lines_that_only_look_alike_stay(spark):
     assert [r.text for r in template_lines.drop_recurring_lines(_docs(spark, texts)).orderBy("doc_id").collect()] == [texts[0][1], "", "", ""]
 
 
+def test_two_documents_are_enough_for_a_long_line(spark):
+    passage = " ".join(f"word{'abcdefghij'[i % 10]}{'klmno'[i // 10]}" for i in range(50))
+    texts = [(1, f"First\n{passage}"), (2, f"Second\n{passage}\nshort"), (3, "Third\nshort")]
+    rows = template_lines.drop_recurring_lines(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0][1], "Second\nshort", "Third\nshort"]
+
+
 def test_main_text_of_a_page(spark):
     html = ("<html><head><title>T</title></head><body><nav><a href='/'>Home</a></nav><div class='cookie-notice'>We use cookies</div>"
             "<article><h1>Head &amp; tail</h1><p>First <b>para\n graph</b> with enough text.<p>Second &lt;one&gt;.<script>var p='</p>'</script></article>"
