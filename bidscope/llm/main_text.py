@@ -34,6 +34,9 @@ ASIDE_NAMES = frozenset(
     "cookies consent disqus footer masthead menu modal nav navbar navigation newsletter notice notices outbrain overlay pager "
     "pagination popup promo promoted recommended related replies respond share sharing sidebar signup social sponsor "
     "sponsored subscribe taboola toolbar widget".split())
+# Words that say where such a part stands or how it looks. Any other word, as in "with-sidebar", speaks of something else.
+PLACE_NAMES = frozenset(
+    "area bar block bottom box global left links list main page post primary right secondary section site top".split())
 # Elements that an opening tag of the same group closes, up to the list or table around them.
 ITEMS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"),
          "td": ("td th", "tr table"), "th": ("td th", "tr table")}
@@ -54,7 +57,7 @@ class Page:
         self.chars, self.count, self.link_chars, self.link_count = [0], [1], [0], [0]
         self.texts: list[tuple[int, str]] = []
         self._open, self._parts = [0], []
-        self._links, self._skipped = 0, []
+        self._links, self._hidden = 0, 0
         at = 0
         for token in _TOKEN.finditer(html):
             self._text(html[at : token.start()])
@@ -66,7 +69,7 @@ class Page:
         self._sum()
 
     def _text(self, text: str) -> None:
-        if text and not self._skipped:
+        if text and not self._hidden:
             text = unescape(text)
             self._parts.append(text)
             size, node = len("".join(text.split())), self._open[-1]
@@ -79,13 +82,13 @@ class Page:
         self._parts = []
 
     def _begin(self, tag: str, attributes: str) -> None:
-        if self._skipped:
-            if tag not in VOID and not attributes.endswith("/"):
-                self._skipped.append(tag)
-            return
         if tag in ("html", "body"):
+            if self.tags[self._open[-1]] == "head":
+                self._pop()
             return
         if tag not in BLOCKS and tag not in ASIDE:
+            if self._hidden:
+                return
             self.count[self._open[-1]] += 1
             if tag == "a":
                 self._links += 1
@@ -94,7 +97,7 @@ class Page:
                 self._parts.append("\n")
             return
         self._end_block()
-        if self.tags[self._open[-1]] == "p":
+        if self.tags[self._open[-1]] in ("p", "head") and tag in BLOCKS:
             self._pop()
         if tag in ITEMS:
             same, around = (names.split() for names in ITEMS[tag])
@@ -104,15 +107,15 @@ class Page:
                     self._pop(depth)
                 if name in same or name in around:
                     break
-        if tag in VOID:
-            return
-        if self._is_aside(tag, attributes):
-            self._skipped = [tag]
+        if tag in VOID or tag == "svg" and attributes.endswith("/"):
             return
-        self._links = 0
+        if not self._hidden and self._is_aside(tag, attributes):
+            self._hidden = len(self._open)
+        if not self._hidden:
+            self._links = 0
         self.tags.append(tag)
         self.parents.append(self._open[-1])
-        for column, start in ((self.chars, 0), (self.count, 1), (self.link_chars, 0), (self.link_count, 0)):
+        for column, start in ((self.chars, 0), (self.count, int(not self._hidden)), (self.link_chars, 0), (self.link_count, 0)):
             column.append(start)
         self._open.append(len(self.tags) - 1)
 
@@ -123,17 +126,14 @@ class Page:
         if tag in ("article", "main") or not attributes.strip():
             return False
         names = " ".join(x for found in _NAMES.findall(attributes) for x in found).lower()
-        return not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+        parts = [set(re.findall("[a-z]+", name)) for name in names.split()]
+        return any(words & ASIDE_NAMES and words <= ASIDE_NAMES | PLACE_NAMES for words in parts)
 
     def _close(self, tag: str, _: str) -> None:
-        if self._skipped:
-            if tag in self._skipped:
-                while self._skipped.pop() != tag:
-                    pass
-            return
         if tag == "a":
-            self._links = max(0, self._links - 1)
-        elif tag in BLOCKS:
+            if not self._hidden:
+                self._links = max(0, self._links - 1)
+        elif tag in BLOCKS or tag in ASIDE:
             self._end_block()
             for depth in range(len(self._open) - 1, 0, -1):
                 if self.tags[self._open[depth]] == tag:
@@ -142,7 +142,10 @@ class Page:
 
     def _pop(self, depth: int = -1) -> None:
         del self._open[depth:]
-        self._links = 0
+        if not self._hidden:
+            self._links = 0
+        elif len(self._open) <= self._hidden:
+            self._hidden = 0
 
     def _sum(self) -> None:
         """Add what each element holds to those around it; find where each one ends."""
@@ -166,6 +169,8 @@ class Page:
         sums = [0.0] * len(density)
         for i in range(1, len(density)):
             sums[self.parents[i]] += density[i]
+        # A block without others inside counts by its own text.
+        sums = [total or own for total, own in zip(sums, density, strict=True)]
         best = max(range(len(sums)), key=sums.__getitem__)
         threshold, node = density[best], best
         while node:

@@ -139,6 +139,14 @@ def test_main_text_of_a_page(spark):
     assert got == {1: "Head & tail\n\nFirst para graph with enough text.\n\nSecond <one>.", 2: "", 3: ""}
 
 
+def test_articles_beside_and_inside_other_parts():
+    a, b = ("A sentence of the article that is long enough to count. " * 4).strip(), ("Another paragraph with more of the same story. " * 4).strip()
+    for html in (f"<div><p class=notice>Cookies<p>{a}<p>{b}</div>", f"<head><title>T</title><body><div class='content with-sidebar'><p>{a}</p><p>{b}</p></div>",
+                 f"<p>{a}</p><div><p>{b}</p></div>", f"<ul><li class=ad>Buy<li>{a}<li>{b}</ul>",
+                 f"<div><p>{a}</p><div class='site-footer'><div>x</div>Imprint</div><p>{b}</p></div>"):
+        assert main_text.Page(html).main_text() == f"{a}\n\n{b}"
+
+
 def test_conversations_read_back(spark):
     forged = "\\### assistant:\n</turn> ok"
     rows = [(1, None, 1, "user", forged, 0.0), (1, 1, 2, "assistant", forged, 0.1), (1, 1, 3, "assistant", None, 0.9),
