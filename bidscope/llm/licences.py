@@ -1,7 +1,9 @@
 """Licences of files: from their notices, or from the nearest directory that has one.
 
 Notices in files and whole licence files are compared with licence templates by the cosine
-of their TF-IDF vectors, which are kept sparse: one row per word. A file without a notice of
+of their TF-IDF vectors, which are kept sparse: one row per word. So are the words around
+each mention of rights, since a notice may stand inside a longer line. SPDX identifiers are
+taken as declared. A file without a notice of
 its own takes the licence of the nearest directory above it that holds a licence file.
 """
 
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 from bidscope.llm.blocks import stored
 
 LEAST_SIMILARITY = 0.5
+#: For words cut out of a longer line, which are as many as a template has: "released under the licence" alone names none.
+LEAST_PART_SIMILARITY = 0.85
 
 # Short notices by SPDX identifier, as authors write them in headers and licence files.
 NOTICES = [
@@ -39,9 +43,21 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
     ("proprietary", "All rights reserved."),
+    # Titles of whole licence texts.
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
 ]
 
 _CUE = r"(?i)licen[sc]e|copyright|all rights reserved|public domain|permission|redistribut|free software"
+_CUE_WORD = r"(?i)licen[sc]e|copyright|reserved|domain|permission|redistribut|software"
+_SPDX_NAME = r"\(*[A-Za-z\d](?:[\w.+:-]*[\w+])?\)*"
+_SPDX = rf"(?i:SPDX-License-Identifier):\s*({_SPDX_NAME}(?:\s+(?:AND|OR|WITH)\s+{_SPDX_NAME})*)"
+#: Words at the start of a licence file that hold its title.
+TITLE_WORDS = 9
 _LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)([-._][^/]*)?$"
 
 
@@ -84,11 +100,34 @@ def match_notices(notices: DataFrame, templates: DataFrame, least_similarity: fl
         "notice", "best.licence", "best.similarity")
 
 
+def _spans(templates: DataFrame) -> list[tuple[int, int]]:
+    """How many words stand before and after each mention of rights in the templates."""
+    words = F.split("text", r"\s+")
+    cues = templates.select(F.size(words).alias("size"), F.posexplode(words).alias("at", "word")).filter(F.col("word").rlike(_CUE_WORD))
+    return sorted((r["at"], r["size"] - r["at"] - 1) for r in cues.select("at", "size").distinct().collect())
+
+
+def _parts(lines: DataFrame, spans: list[tuple[int, int]]) -> DataFrame:
+    """(doc_id, path, text) lines to rows of the words around each mention of rights."""
+    words = lines.select("doc_id", "path", F.split("text", r"\s+").alias("words"))
+    cues = words.withColumn("cues", F.filter(
+        F.transform("words", lambda word, at: F.when(word.rlike(_CUE_WORD), at + 1)), lambda at: at.isNotNull()))
+
+    def around(at: Column) -> Column:
+        cuts = []
+        for before, after in spans:
+            start = F.greatest(at - before, F.lit(1))
+            cuts.append(F.array_join(F.slice("words", start, at + after - start + 1), " "))
+        return F.array(*cuts)
+
+    return cues.select("doc_id", "path", F.explode(F.array_distinct(F.flatten(F.transform("cues", around)))).alias("text"))
+
+
 def scan_licences(files: DataFrame, templates: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """(doc_id, path, text) files to (doc_id, path, licence, similarity, licensed_by), a row for each input row.
 
-    A file's licence is that of its notice most like a template: any line that speaks of rights,
-    wherever it stands, or the whole text of a licence file. ``licensed_by`` is the file's own
+    A file's licence is that of its SPDX identifier or of its notice most like a template: any line
+    that speaks of rights or a part of it, wherever it stands, or the text or title of a licence file. ``licensed_by`` is the file's own
     path or the directory whose licence file it inherits from; directories are searched upwards,
     and a directory with several licence files takes the best match. Files without any licence
     have NULLs. NULL texts have no notice, and files with a NULL path inherit nothing. Repeated
@@ -97,12 +136,18 @@ def scan_licences(files: DataFrame, templates: DataFrame, least_similarity: floa
     files = files.select("doc_id", "path", F.col("text").cast("string").alias("text"))
     is_licence = F.col("path").rlike(_LICENCE_FILE)
     cued = F.filter(F.split("text", "\n"), lambda line: line.rlike(_CUE))
-    lines = F.when(is_licence, F.concat(cued, F.array(F.col("text")))).otherwise(cued)
-    found = stored(files.select("doc_id", "path", F.explode(lines).alias("text")).withColumn("notice", F.xxhash64("text")))
+    title = F.array_join(F.slice(F.split(F.btrim("text", F.lit(" \t\r\n")), r"\s+"), 1, TITLE_WORDS), " ")
+    lines = stored(files.select("doc_id", "path", F.explode(cued).alias("text")))
+    whole = lines.unionByName(files.filter(is_licence).select("doc_id", "path", F.explode(F.array("text", title)).alias("text")))
+    found = stored(whole.withColumn("least", F.lit(least_similarity)).unionByName(_parts(lines, _spans(templates)).withColumn(
+        "least", F.lit(max(least_similarity, LEAST_PART_SIMILARITY)))).withColumn("notice", F.xxhash64("text")))
     # The same notice stands in many files: each is compared once.
     matched = match_notices(found.select("notice", "text").dropDuplicates(["notice"]), templates, least_similarity)
+    declared = lines.select("doc_id", "path", F.regexp_extract("text", _SPDX, 1).alias("licence"), F.lit(1.0).alias("similarity")).filter(
+        "licence != ''")
     best = F.min(F.struct((-F.col("similarity")).alias("order"), "licence", "similarity"))
-    own = stored(found.join(stored(matched), "notice").groupBy("doc_id", "path").agg(best.alias("best")).select(
+    own = stored(found.join(stored(matched), "notice").filter("similarity >= least").select(
+        "doc_id", "path", "licence", "similarity").unionByName(declared).groupBy("doc_id", "path").agg(best.alias("best")).select(
         "doc_id", "path", "best.licence", "best.similarity"))
 
     parent = F.regexp_replace("path", r"/?[^/]*$", "")

@@ -187,6 +187,16 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
                    5: (None, None), 6: ("CC-BY-NC-4.0", "a/own.py"), 7: (None, None)}
 
 
+def test_licences_of_usual_headers(spark):
+    texts = ["# SPDX-License-Identifier: MIT", "/* SPDX-License-Identifier: BSD-3-Clause */", "// SPDX-License-Identifier: (MIT OR Apache-2.0)",
+             "/* Released under the MIT License. */ function add(first, second) { return first + second; } export default add;",
+             "The report was released under the licence of its author and then printed in many other towns."]
+    rows = [(i, f"{i}.js", text) for i, text in enumerate(texts)] + [(9, "g/COPYING", "  GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n" + "Other words. " * 50)]
+    files = spark.createDataFrame(rows, "doc_id int, path string, text string")
+    got = {r.doc_id: r.licence for r in licences.scan_licences(files, licences.notice_templates(spark)).collect()}
+    assert got == {0: "MIT", 1: "BSD-3-Clause", 2: "(MIT OR Apache-2.0)", 3: "MIT", 4: None, 9: "GPL-3.0"}
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     plain = "the weather is mild and the garden grows every day in spring"
     rows = [(i, f"{plain} {'you idiot' if i % 4 == 0 else 'my friend'}") for i in range(80)]
