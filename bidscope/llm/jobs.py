@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidscope.llm import host_rules, licences, main_text, phrase_index, reply_trees, simhash_pivots
-from bidscope.llm import surrogates, template_lines, toxicity, word_bpe
+from bidscope.llm import host_rules, licences, main_text, merkle, phrase_index, reply_trees, simhash_pivots
+from bidscope.llm import sequence_packing, surrogates, template_lines, toxicity, turn_repair, word_bpe
 from bidscope.sources.tables import read_table
 
 #: Turns a deployment's secret into surrogates; set it to keep them unlinkable to other corpora.
@@ -102,3 +102,35 @@ def documents_without_boilerplate(spark: SparkSession, base: str) -> DataFrame:
     """Documents without the lines that recur across documents."""
     cleaned = template_lines.drop_recurring_lines(read_table(spark, base, "documents"))
     return cleaned.select("doc_id", "text", "dropped_lines")
+
+
+def manifest_audit(documents: DataFrame) -> DataFrame:
+    """The manifest of the documents, and whether the text received for each one matches it.
+
+    ``documents`` has, beside its own columns, ``received_text``: the text as it arrived.
+    """
+    stated = [F.col(c) for c in merkle.FIELDS]
+    changed = ~F.col("received_text").eqNullSafe(F.col("text"))
+    received = F.when(changed, merkle.record_digest(*stated[:-1], F.col("received_text")))
+    proved = merkle.prove_records(documents.select("doc_id", "source", merkle.record_digest(*stated).alias("leaf"), received.alias("item")))
+    folded = proved.withColumn("folded_root", merkle.fold(F.coalesce("item", "leaf"), F.col("path")))
+    return folded.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.sibling_digests(F.col("path")), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's tokens packed into sequences of 1,024, summed up by a checksum per piece."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = sequence_packing.token_pieces(read_table(spark, base, "documents"), tokenizer)
+    return sequence_packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation in ``conversations``, even if no turn of it is left."""
+    found = turn_repair.repair_conversations(turns)
+    every = conversations.select("conv_id").distinct().join(found, "conv_id", "left")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    lines = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    text = F.coalesce(F.array_join(lines, "\n"), F.lit(""))
+    return every.select("conv_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.sha2(text.cast("binary"), 256).alias("repaired_sha256"))
