@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidscope.operators import hazard
 from bidscope.operators import models as MD
 from bidscope.operators import prices as P
 from bidscope.operators import synchrony as Y
+from bidscope.operators.bids import bid_trajectories
 from bidscope.plans.core import Core
 
 
@@ -31,3 +33,9 @@ def control_comparison(spark: SparkSession, base: str) -> DataFrame:
     metrics = P.price_metrics(c.participations, c.procurements)
     sync = Y.synchrony_statistic(Y.clean_bid_events(c.bids), 5)
     return MD.control_comparison(groups, metrics, c.participations, sync)
+
+
+def exit_hazard_model(spark: SparkSession, base: str) -> DataFrame:
+    """How stage, price, rivals, region and subject change the chance that a bidder leaves early."""
+    c = Core(spark, base)
+    return hazard.exit_hazard_model(bid_trajectories(c.bids, c.procurements), c.procurements)
