@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidscope.operators import bids as B
 from bidscope.operators import synchrony as Y
+from bidscope.operators import turns
 from bidscope.plans import reports
 from bidscope.plans.core import Core
 
@@ -89,3 +90,7 @@ def trajectory_dtw(spark: SparkSession, base: str) -> DataFrame:
 def price_ladder(spark: SparkSession, base: str) -> DataFrame:
     c = Core(spark, base)
     return B.price_ladder(c.participations, c.procurements, c.bids, c.contracts, c.t.execution_events)
+
+
+def bidding_turns(spark: SparkSession, base: str) -> DataFrame:
+    return turns.bidding_turns(Core(spark, base).bids)

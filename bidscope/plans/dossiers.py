@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidscope.operators import chains
+from bidscope.operators import directors
 from bidscope.operators import dossiers as D
 from bidscope.operators import links as L
 from bidscope.operators.markets import co_bidding_pairs
@@ -44,3 +46,14 @@ def technical_indicators(spark: SparkSession, base: str) -> DataFrame:
     found = D.technical_indicators(L.technical_matches(c.t.platform_logs), L.document_matches(c.t.evidence_documents),
                                    near_bid_pairs(clean_bid_events(c.bids)))
     return reports.publish(spark, base, "technical_indicators", found, reports.write_table)
+
+
+def payment_chains(spark: SparkSession, base: str) -> DataFrame:
+    """Money that leaves a contract's winner and reaches a rival, or the winner again, through other firms."""
+    c = Core(spark, base)
+    return chains.payment_chains(c.t.execution_events, c.contracts, c.participations)
+
+
+def director_moves(spark: SparkSession, base: str) -> DataFrame:
+    c = Core(spark, base)
+    return directors.director_moves(c.t.registry_extracts, c.participations)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidscope.operators import hazard
+from bidscope.operators import effects, hazard
 from bidscope.operators import models as MD
 from bidscope.operators import prices as P
 from bidscope.operators import synchrony as Y
@@ -39,3 +39,9 @@ def exit_hazard_model(spark: SparkSession, base: str) -> DataFrame:
     """How stage, price, rivals, region and subject change the chance that a bidder leaves early."""
     c = Core(spark, base)
     return hazard.exit_hazard_model(bid_trajectories(c.bids, c.procurements), c.procurements)
+
+
+def co_bidder_residuals(spark: SparkSession, base: str) -> DataFrame:
+    """Whether two rivals cut their prices less than usual where they meet."""
+    c = Core(spark, base)
+    return effects.co_bidder_residuals(P.price_metrics(c.participations, c.procurements), c.procurements)

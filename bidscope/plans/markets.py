@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidscope.operators import fairness
 from bidscope.operators import markets as M
 from bidscope.operators import prices as P
 from bidscope.operators.lots import lot_price_steps as price_steps_of_lots
@@ -107,3 +108,18 @@ def peer_suppliers(spark: SparkSession, base: str) -> DataFrame:
 def lot_price_steps(spark: SparkSession, base: str) -> DataFrame:
     t = Core(spark, base).t
     return price_steps_of_lots(t.lots, t.lot_bids)
+
+
+def market_concentration(spark: SparkSession, base: str) -> DataFrame:
+    c = Core(spark, base)
+    return M.market_concentration(c.participations, c.procurements)
+
+
+def exact_win_test(spark: SparkSession, base: str) -> DataFrame:
+    c = Core(spark, base)
+    return fairness.exact_win_test(c.participations, c.procurements)
+
+
+def territory_division_test(spark: SparkSession, base: str) -> DataFrame:
+    c = Core(spark, base)
+    return fairness.territory_division_test(c.participations, c.procurements)
