@@ -13,6 +13,7 @@ number, so results do not depend on how Spark partitions the data.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -64,11 +65,9 @@ def null_cross_counts(labels: np.ndarray, i: np.ndarray, j: np.ndarray, strata:
     return out
 
 
-def null_pair_exceed(labels: np.ndarray, k: int, i: np.ndarray, j: np.ndarray, observed: np.ndarray,
-                     permutations: int, rng: np.random.Generator) -> np.ndarray:
-    """Per unordered label pair (k x k, upper triangle used): permutations whose close
-    pair count between the two labels reaches the observed count."""
-    exceed = np.zeros((k, k), dtype=np.int64)
+def null_pair_counts(labels: np.ndarray, k: int, i: np.ndarray, j: np.ndarray, permutations: int,
+                     rng: np.random.Generator) -> Iterator[np.ndarray]:
+    """Close pairs between every two labels under random relabellings, as blocks of k x k counts (upper triangle used)."""
     cells = max(len(i), len(labels), k * k, 1)
     step = max(1, min(permutations, CHUNK_CELLS // cells))
     done = 0
@@ -80,8 +79,25 @@ def null_pair_exceed(labels: np.ndarray, k: int, i: np.ndarray, j: np.ndarray, o
         lo = np.minimum(a, c)
         hi = np.maximum(a, c)
         code = lo * k + hi + (np.arange(b) * k * k)[:, None]
-        mask = lo != hi
-        counts = np.bincount(code[mask], minlength=b * k * k).reshape(b, k, k)
-        exceed += (counts >= observed[None, :, :]).sum(axis=0)
+        yield np.bincount(code[lo != hi], minlength=b * k * k).reshape(b, k, k)
         done += b
+
+
+def null_pair_exceed(labels: np.ndarray, k: int, i: np.ndarray, j: np.ndarray, observed: np.ndarray,
+                     permutations: int, rng: np.random.Generator) -> np.ndarray:
+    """Per unordered label pair: permutations whose close pair count between the two labels reaches the observed count."""
+    exceed = np.zeros((k, k), dtype=np.int64)
+    for counts in null_pair_counts(labels, k, i, j, permutations, rng):
+        exceed += (counts >= observed[None, :, :]).sum(axis=0)
     return exceed
+
+
+def null_pair_histogram(labels: np.ndarray, k: int, i: np.ndarray, j: np.ndarray, permutations: int,
+                        rng: np.random.Generator) -> np.ndarray:
+    """Per label pair (k * k, upper triangle used) how many permutations have 0, 1, ... close pairs between the two."""
+    found = np.zeros((k * k, len(i) + 1), dtype=np.int64)
+    for counts in null_pair_counts(labels, k, i, j, permutations, rng):
+        top = int(counts.max(initial=0)) + 1
+        codes = counts.reshape(len(counts), -1) + np.arange(k * k) * top
+        found[:, :top] += np.bincount(codes.ravel(), minlength=k * k * top).reshape(k * k, top)
+    return found

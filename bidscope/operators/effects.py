@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from bidscope.session import shared_dir
 
 
-def residuals(rows: DataFrame, effects: list[str], value: str, precision: float = 1e-11) -> DataFrame:
+def residuals(rows: DataFrame, effects: list[str], value: str, precision: float = 1e-11, max_steps: int = 10_000) -> DataFrame:
     """``rows`` with ``residual``: ``value`` minus a constant and one effect per column of ``effects``.
 
     NULL is a level like any other. Residuals are unique even where effects can't be told apart,
     as with a customer that only ever buys in one region. The search ends when what is left of
-    the normal equations has shrunk by ``precision``; each step is one pass over the counts.
+    the normal equations has shrunk by ``precision``; each step is one pass over the counts. A
+    search that takes more than ``max_steps`` fails.
     """
     shared_dir(rows.sparkSession)
     own = rows.select(F.struct(*rows.columns).alias("_row"), F.col(value).cast("double").alias("_y"), F.array(*[
@@ -32,7 +33,11 @@ def residuals(rows: DataFrame, effects: list[str], value: str, precision: float
     # x: effects, r: what the normal equations still lack, p: direction of the next step.
     state = sums.select("level", "size", F.lit(0.0).alias("x"), "r", (F.col("r") / F.col("size")).alias("p")).checkpoint()
     left = first = state.agg(F.sum(F.col("r") * F.col("r") / F.col("size"))).first()[0] or 0.0
+    steps = 0
     while left > first * precision**2:
+        steps += 1
+        if steps > max_steps:
+            raise RuntimeError(f"effects did not converge in {max_steps} steps")
         along = pairs.join(state.select(F.col("level").alias("other"), "p"), "other").groupBy("level").agg(F.sum(F.col("n") * F.col("p")).alias("q"))
         step = state.join(along, "level").checkpoint()
         curve = step.agg(F.sum(F.col("p") * F.col("q"))).first()[0]

@@ -4,9 +4,6 @@
   logit), fitted by iteratively reweighted least squares: each iteration is one
   distributed pass that aggregates a 4x4 normal matrix, so it is exact and scales
   with rows.
-* Two-way fixed effects are removed by alternating projections: subtract bidder
-  means, then customer means, until nothing moves. Each sweep is two partial
-  aggregates and two joins against small mean tables; lineage is cut by checkpoints.
 * Control procedures are matched by equi-joins on region, product prefix and a
   90-day time bucket (with its neighbours), then the exact band predicates.
 """
@@ -15,10 +12,10 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.session import shared_dir
+from bidscope.operators.effects import residuals
 
 # Method name of an electronic auction, compared ignoring case.
 AUCTION_METHOD = "электронный аукцион"
@@ -51,30 +48,13 @@ def win_exit_model(participations: DataFrame, procurements: DataFrame) -> DataFr
     return spark.createDataFrame([(f, c, int(n)) for f, c in coef], "feature string, coefficient double, n bigint")
 
 
-def fixed_effects_residuals(metrics: DataFrame, procurements: DataFrame, tol: float = 1e-10,
-                            max_sweeps: int = 2000, check_every: int = 2) -> DataFrame:
-    """Residuals of y = mu + a_bidder + b_customer (OLS) and their mean per bidder."""
-    shared_dir(metrics.sparkSession)
+def fixed_effects_residuals(metrics: DataFrame, procurements: DataFrame, max_steps: int = 10_000) -> DataFrame:
+    """Price reductions net of bidder and customer effects, and their mean per bidder."""
     rows = metrics.join(procurements.select("procurement_id", "customer_inn"), "procurement_id").filter(
-        F.col("customer_inn").isNotNull()
-    ).select("procurement_id", "participant_inn", "customer_inn", F.col("reduction_pct").alias("r"))
-    mean = rows.agg(F.avg("r")).first()[0]
-    r = rows.withColumn("r", F.col("r") - F.lit(mean)).checkpoint()
-    for sweep in range(1, max_sweeps + 1):
-        for key in ("participant_inn", "customer_inn"):
-            # Each projection joins r with its own aggregate; checkpointing here keeps
-            # the plan from doubling at every step.
-            m = r.groupBy(key).agg(F.avg("r").alias("_m"))
-            r = r.join(m, key).withColumn("r", F.col("r") - F.col("_m")).drop("_m").checkpoint()
-        if sweep % check_every == 0:
-            moved = r.groupBy("participant_inn").agg(F.abs(F.avg("r")).alias("_a")).agg(F.max("_a")).first()[0]
-            if moved is None or moved < tol:
-                break
-    else:
-        raise RuntimeError(f"bidder and customer effects did not converge in {max_sweeps} sweeps")
-    by_bidder = Window.partitionBy("participant_inn")
-    return r.select("procurement_id", "participant_inn", F.col("r").alias("residual"),
-                    F.avg("r").over(by_bidder).alias("mean_residual_by_bidder"))
+        F.col("customer_inn").isNotNull()).select("procurement_id", "participant_inn", "customer_inn", "reduction_pct")
+    net = residuals(rows, ["participant_inn", "customer_inn"], "reduction_pct", max_steps=max_steps).checkpoint()
+    means = net.groupBy("participant_inn").agg(F.avg("residual").alias("mean_residual_by_bidder"))
+    return net.join(means, "participant_inn").select("procurement_id", "participant_inn", "residual", "mean_residual_by_bidder")
 
 
 DAY_SECONDS = 86400
@@ -104,7 +84,7 @@ def control_groups(participations: DataFrame, procurements: DataFrame, window_da
         F.col("procurement_id").alias("control_id"), "region", "_okpd", F.col("nmck").alias("_cn"),
         F.col("_ts").alias("_ct"), "_bucket")
     subject = t.join(c, ["region", "_okpd", "_bucket"]).filter(
-        (F.col("_cn") >= F.col("_tn") * 0.5) & (F.col("_cn") <= F.col("_tn") * 1.5)
+        (F.col("_cn") * 2 >= F.col("_tn")) & (F.col("_cn") * 2 <= F.col("_tn") * 3)
         & (F.abs(F.col("_ct") - F.col("_tt")) <= window_days * DAY_SECONDS)
     ).select("target_id", "control_id", F.lit("subject").alias("kind"))
     rivals_t = tagged.filter(F.col("focal").isNull()).join(targets.select("procurement_id"), "procurement_id").select(

@@ -16,10 +16,13 @@ exact histograms of the null counts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from bidscope.functions import permutation as K
 from bidscope.session import shared_dir
@@ -397,6 +400,78 @@ def pair_synchrony_test(events: DataFrame, delta: float = 5, permutations: int =
     )
 
 
+PAIR_HISTOGRAM = "procurement_id string, inn_a string, inn_b string, near long, freq long"
+
+
+def _pair_histogram_kernel(delta: float, permutations: int, seed: int):
+    delta_us = int(delta * MICROS)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty:
+            return pd.DataFrame({c: [] for c in ("procurement_id", "inn_a", "inn_b", "near", "freq")})
+        pdf = pdf.sort_values(["_t", "bid_id"], kind="stable")
+        pid, block, blocks = str(pdf["procurement_id"].iloc[0]), int(pdf["_block"].iloc[0]), int(pdf["_blocks"].iloc[0])
+        codes, names = pd.factorize(pdf["participant_inn"], sort=True)
+        k, names = len(names), np.asarray(names)
+        i, j = K.close_pairs(pdf["_t"].to_numpy(dtype=np.int64), delta_us)
+        rng = np.random.default_rng(K.stream_seed(seed, pid, block))
+        found = K.null_pair_histogram(codes.astype(np.int64), k, i, j, _block_size(permutations, blocks, block), rng)
+        pair, near = np.nonzero(found)
+        keep = pair // k < pair % k
+        pair, near = pair[keep], near[keep]
+        return pd.DataFrame({"procurement_id": pid, "inn_a": names[pair // k], "inn_b": names[pair % k], "near": near, "freq": found[pair, near]})
+
+    return _per_procurement_frames(run)
+
+
+@F.pandas_udf(ArrayType(DoubleType()))
+def _distribution_of_sum(parts: pd.Series) -> pd.Series:
+    """The distribution of a sum, given the distributions (from 0 on) of its independent parts."""
+    return parts.map(lambda held: reduce(np.convolve, held))
+
+
+def pair_synchrony_study(events: DataFrame, delta: float = 5, permutations: int = 10000, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per bidder pair with two or more common auctions: close bids in all of them against chance.
+
+    Labels are permuted within each procurement, independently of the others. The null
+    distribution of the sum therefore follows from those of the single procurements, which are
+    simulated apart and then added up: first in portions, then over all portions, so that a pair
+    that meets everywhere doesn't end up in one row. Pairs that never bid close together need no
+    simulation; every permutation reaches their count of zero.
+    """
+    _check_params(delta, permutations)
+    events, stats = _materialised(events, delta, with_min_gap=False)
+    pair = ["inn_a", "inn_b"]
+    held = events.groupBy("procurement_id", "participant_inn").agg(F.count(F.lit(1)).alias("_n"))
+    a, b = (held.select("procurement_id", F.col("participant_inn").alias(inn), F.col("_n").alias(n)) for inn, n in zip(pair, ("_na", "_nb")))
+    near = near_bid_pairs(events, delta).groupBy(
+        "procurement_id", F.least(*pair).alias("inn_a"), F.greatest(*pair).alias("inn_b")).agg(F.count(F.lit(1)).alias("_near"))
+    chance = 2.0 * F.col("close_d") * F.col("_na") * F.col("_nb") / (F.col("rows") * (F.col("rows") - 1))
+    meetings = a.join(b, "procurement_id").filter("inn_a < inn_b").join(stats.select("procurement_id", "rows", "close_d"), "procurement_id").join(
+        near, ["procurement_id", *pair], "left").select("procurement_id", *pair, F.coalesce("_near", F.lit(0)).alias("_near"), chance.alias("_chance"))
+    study = meetings.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("procedures"), F.sum("_near").alias("near_pairs"), F.sum("_chance").alias("expected"),
+        F.max(F.col("_near") - F.col("_chance")).alias("_top")).filter("procedures >= 2").checkpoint()
+
+    close = study.filter("near_pairs > 0").select(*pair)
+    where = meetings.filter("_chance > 0").join(close, pair, "left_semi").select("procurement_id", *pair).checkpoint()
+    plan = _block_plan(stats.join(where.select("procurement_id").distinct(), "procurement_id", "left_semi"), permutations)
+    blocked = _explode_blocks(_timed(events).select("procurement_id", "bid_id", "participant_inn", "_t"), plan)
+    drawn = spread_work(blocked, "_group", "_block").groupBy("_group", "_block").applyInPandas(
+        _pair_histogram_kernel(delta, permutations, seed), PAIR_HISTOGRAM)
+    counts = drawn.groupBy("procurement_id", *pair, "near").agg(F.sum("freq").alias("freq")).groupBy("procurement_id", *pair).agg(
+        F.map_from_entries(F.collect_list(F.struct("near", "freq"))).alias("_freq"))
+    dense = F.transform(F.sequence(F.lit(0), F.array_max(F.map_keys("_freq"))), lambda n: F.coalesce(F.col("_freq")[n], F.lit(0)) / F.lit(float(permutations)))
+    portions = counts.join(where, ["procurement_id", *pair], "left_semi").groupBy(*pair, F.pmod(F.xxhash64("procurement_id"), F.lit(64))).agg(
+        F.collect_list(dense).alias("_parts")).withColumn("_sum", _distribution_of_sum("_parts"))
+    null = portions.groupBy(*pair).agg(F.collect_list("_sum").alias("_parts")).withColumn("_null", _distribution_of_sum("_parts"))
+    reached = F.aggregate(F.slice("_null", F.col("near_pairs") + 1, F.size("_null")), F.lit(0.0), lambda total, p: total + p)
+    tail = F.when(F.col("near_pairs") == 0, 1.0).otherwise(F.coalesce(F.least(reached, F.lit(1.0)), F.lit(0.0)))
+    return study.join(null.select(*pair, "_null"), pair, "left").select(
+        *pair, "procedures", "near_pairs", "expected", (F.col("near_pairs") - F.col("expected") - F.col("_top")).alias("excess_without_top"),
+        ((1 + permutations * tail) / (permutations + 1)).alias("p_value"))
+
+
 def sensitivity_analysis(events: DataFrame, deltas: tuple[int, ...] = (1, 5, 30)) -> DataFrame:
     """Pooled close-pair share per threshold, overall and leaving each procurement out."""
     names = {f"s{d}": d for d in deltas}

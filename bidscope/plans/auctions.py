@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidscope.operators import bids as B
 from bidscope.operators import synchrony as Y
 from bidscope.operators import turns
+from bidscope.operators.fairness import with_q_values
 from bidscope.plans import reports
 from bidscope.plans.core import Core
 
@@ -94,3 +95,11 @@ def price_ladder(spark: SparkSession, base: str) -> DataFrame:
 
 def bidding_turns(spark: SparkSession, base: str) -> DataFrame:
     return turns.bidding_turns(Core(spark, base).bids)
+
+
+def pair_synchrony_study(spark: SparkSession, base: str) -> DataFrame:
+    """Every pair of bidders over all its common auctions, also written as JSON with the parameters."""
+    study = with_q_values(Y.pair_synchrony_study(clean_bid_events(spark, base), DELTA_SECONDS, PERMUTATIONS))
+    return reports.publish(spark, base, "pair_synchrony", study, partial(
+        reports.write_synchrony_report, delta=DELTA_SECONDS, permutations=PERMUTATIONS,
+        statistic="bid pairs of two bidders with gap <= delta, summed over their common procurements"))

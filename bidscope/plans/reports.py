@@ -90,8 +90,9 @@ def write_audit_summary(summary: DataFrame, path: str) -> None:
     write_json(with_parameters(summary, params).coalesce(1), path)
 
 
-def write_synchrony_report(tests: DataFrame, path: str, delta: float, permutations: int, seed: int = DEFAULT_SEED) -> None:
+def write_synchrony_report(tests: DataFrame, path: str, delta: float, permutations: int, seed: int = DEFAULT_SEED,
+                           statistic: str = "share of cross-bidder bid pairs with gap <= delta") -> None:
     params = {"delta_seconds": float(delta), "permutations": permutations, "seed": seed,
               "null_model": "bidder labels permuted uniformly among a procurement's bids, keeping times and counts",
-              "statistic": "share of cross-bidder bid pairs with gap <= delta"}
+              "statistic": statistic}
     write_json(with_parameters(tests, params), path)

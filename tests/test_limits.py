@@ -37,7 +37,7 @@ def test_effects_that_do_not_converge_fail(spark):
         [("1", "a", 1.0), ("2", "a", 5.0), ("1", "b", 2.0), ("3", "b", 9.0)], "procurement_id string, participant_inn string, reduction_pct double")
     customers = spark.createDataFrame([("1", "x"), ("2", "y"), ("3", "x")], "procurement_id string, customer_inn string")
     with pytest.raises(RuntimeError, match="converge"):
-        models.fixed_effects_residuals(metrics, customers, tol=0.0, max_sweeps=2)
+        models.fixed_effects_residuals(metrics, customers, max_steps=1)
 
 
 def test_only_a_missing_table_counts_as_unwritten(spark, tmp_path):
