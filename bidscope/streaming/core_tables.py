@@ -41,7 +41,8 @@ class CoreTables:
         def keep(batch: DataFrame, number: int) -> None:
             batch.write.mode("overwrite").parquet(f"{target}/arrival={number}")
 
-        self.spark.readStream.schema(schema).parquet(source).writeStream.foreachBatch(keep).option(
+        # Read as a pattern, since a table may be a folder of files or a single file.
+        self.spark.readStream.schema(schema).parquet(f"{source}*").writeStream.foreachBatch(keep).option(
             "checkpointLocation", f"{self.folder}/checkpoints/{export}").trigger(availableNow=True).start().awaitTermination()
 
     def received(self, export: str, source: str) -> DataFrame:
