@@ -18,6 +18,9 @@ LEAST_SIMILARITY = 0.5
 #: For words cut out of a longer line, which are as many as a template has: "released under the licence" alone names none.
 LEAST_PART_SIMILARITY = 0.85
 
+#: What "All rights reserved" means by itself. Open licences often begin with the same words, so any other match comes first.
+RESERVED = "proprietary"
+
 # Short notices by SPDX identifier, as authors write them in headers and licence files.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -29,6 +32,12 @@ NOTICES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                 "Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
@@ -42,7 +51,7 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
-    ("proprietary", "All rights reserved."),
+    (RESERVED, "All rights reserved."),
     # Titles of whole licence texts.
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
@@ -66,6 +75,19 @@ def notice_templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(NOTICES, "licence string, text string")
 
 
+def _best() -> Column:
+    """The licence of the most similar template in a group; ties go to the first name."""
+    similarity = F.col("similarity")
+    return F.min(F.struct((F.col("licence") == RESERVED).alias("reserved"), (-similarity).alias("order"), "licence", "similarity")).alias("best")
+
+
+def _paragraphs(text: Column) -> Column:
+    """Paragraphs of several lines, each joined to one, without the marks that start comment lines."""
+    bare = F.regexp_replace(text, r"(?m)^[ \t*#/;%!<-]+|[ \t\r]+$", "")
+    several = F.filter(F.split(bare, r"\n{2,}"), lambda part: F.btrim(part, F.lit("\n")).contains("\n"))
+    return F.transform(several, lambda part: F.translate(part, "\n", " "))
+
+
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\d)"), lambda w: w != "")
 
@@ -79,7 +101,7 @@ def match_notices(notices: DataFrame, templates: DataFrame, least_similarity: fl
     """(notice, text) rows to (notice, licence, similarity) for those like a template.
 
     Inverse document frequencies come from the templates; a word that none of them has weighs
-    most. Ties go to the licence that comes first by name.
+    most. Ties go to the licence that comes first by name, and "all rights reserved" counts last.
     """
     templates = templates.select("licence", "text").distinct().withColumn("template", F.xxhash64("licence", "text"))
     total = templates.count()
@@ -94,9 +116,8 @@ def match_notices(notices: DataFrame, templates: DataFrame, least_similarity: fl
     dots = words.alias("w").join(known.alias("k"), "word").groupBy("notice", "template", "licence").agg(
         F.sum(F.col("w.weight") * F.col("k.weight")).alias("dot"))
     cosine = F.round(F.col("dot") / (F.col("norm") * F.col("template_norm")), 6)
-    best = F.min(F.struct((-F.col("similarity")).alias("order"), "licence", "similarity"))
     return dots.join(own, "notice").join(norms, "template").select("notice", "licence", cosine.alias("similarity")).filter(
-        F.col("similarity") >= least_similarity).groupBy("notice").agg(best.alias("best")).select(
+        F.col("similarity") >= least_similarity).groupBy("notice").agg(_best()).select(
         "notice", "best.licence", "best.similarity")
 
 
@@ -127,7 +148,8 @@ def scan_licences(files: DataFrame, templates: DataFrame, least_similarity: floa
     """(doc_id, path, text) files to (doc_id, path, licence, similarity, licensed_by), a row for each input row.
 
     A file's licence is that of its SPDX identifier or of its notice most like a template: any line
-    that speaks of rights or a part of it, wherever it stands, or the text or title of a licence file. ``licensed_by`` is the file's own
+    or paragraph that speaks of rights or a part of it, wherever it stands and however it is wrapped,
+    or the text or title of a licence file. ``licensed_by`` is the file's own
     path or the directory whose licence file it inherits from; directories are searched upwards,
     and a directory with several licence files takes the best match. Files without any licence
     have NULLs. NULL texts have no notice, and files with a NULL path inherit nothing. Repeated
@@ -135,7 +157,7 @@ def scan_licences(files: DataFrame, templates: DataFrame, least_similarity: floa
     """
     files = files.select("doc_id", "path", F.col("text").cast("string").alias("text"))
     is_licence = F.col("path").rlike(_LICENCE_FILE)
-    cued = F.filter(F.split("text", "\n"), lambda line: line.rlike(_CUE))
+    cued = F.filter(F.concat(F.split("text", "\n"), _paragraphs(F.col("text"))), lambda line: line.rlike(_CUE))
     title = F.array_join(F.slice(F.split(F.btrim("text", F.lit(" \t\r\n")), r"\s+"), 1, TITLE_WORDS), " ")
     lines = stored(files.select("doc_id", "path", F.explode(cued).alias("text")))
     whole = lines.unionByName(files.filter(is_licence).select("doc_id", "path", F.explode(F.array("text", title)).alias("text")))
@@ -145,13 +167,12 @@ def scan_licences(files: DataFrame, templates: DataFrame, least_similarity: floa
     matched = match_notices(found.select("notice", "text").dropDuplicates(["notice"]), templates, least_similarity)
     declared = lines.select("doc_id", "path", F.regexp_extract("text", _SPDX, 1).alias("licence"), F.lit(1.0).alias("similarity")).filter(
         "licence != ''")
-    best = F.min(F.struct((-F.col("similarity")).alias("order"), "licence", "similarity"))
     own = stored(found.join(stored(matched), "notice").filter("similarity >= least").select(
-        "doc_id", "path", "licence", "similarity").unionByName(declared).groupBy("doc_id", "path").agg(best.alias("best")).select(
+        "doc_id", "path", "licence", "similarity").unionByName(declared).groupBy("doc_id", "path").agg(_best()).select(
         "doc_id", "path", "best.licence", "best.similarity"))
 
     parent = F.regexp_replace("path", r"/?[^/]*$", "")
-    directories = own.filter(is_licence).groupBy(parent.alias("directory")).agg(best.alias("best")).select(
+    directories = own.filter(is_licence).groupBy(parent.alias("directory")).agg(_best()).select(
         "directory", "best.licence", "best.similarity")
     same_file = F.col("f.doc_id").eqNullSafe(F.col("o.doc_id")) & F.col("f.path").eqNullSafe(F.col("o.path"))
     listed = stored(files.select("doc_id", "path").alias("f").join(own.alias("o"), same_file, "left").select(

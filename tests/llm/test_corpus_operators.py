@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import re
+import textwrap
 from collections import defaultdict
 
 import numpy as np
@@ -197,6 +198,39 @@ def test_licences_of_usual_headers(spark):
     assert got == {0: "MIT", 1: "BSD-3-Clause", 2: "(MIT OR Apache-2.0)", 3: "MIT", 4: None, 9: "GPL-3.0"}
 
 
+HEADERS = {
+    "BSD-3-Clause": "Copyright (c) 2020, The Authors\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without "
+                    "modification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must "
+                    "retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "MIT": "MIT License\n\nCopyright (c) 2020 The Authors. All rights reserved.\n\nPermission is hereby granted, free of charge, to any person obtaining a "
+           "copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including the rights to use",
+    "ISC": "Copyright (c) 2020 The Authors. All rights reserved.\n\nPermission to use, copy, modify, and/or distribute this software for any purpose with or "
+           "without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "Apache-2.0": "Copyright 2020 The Authors. All rights reserved.\n\nLicensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
+                  "except in compliance with the License. You may obtain a copy of the License at\n\n http://www.apache.org/licenses/LICENSE-2.0",
+    "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+               "the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+               "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "proprietary": "Copyright 2020 The Authors.\nAll rights reserved.",
+}
+
+
+def test_licences_of_wrapped_notices(spark):
+    """Usual headers at several line widths, as plain text and as comments, before made-up code."""
+    rows, want = [], {}
+    for licence, text in HEADERS.items():
+        for width, mark in [(40, " * "), (72, "# "), (400, "")]:
+            lines = [mark + line for part in text.split("\n") for line in textwrap.wrap(part, width) or [""]]
+            rows.append((len(rows), f"{len(rows)}/{'x.c' if mark else 'LICENSE'}", "\n".join(lines) + "\n\nint main() { return 0; }"))
+            want[len(want)] = licence
+    header = "// Copyright 2020 The Authors. All rights reserved.\n// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file."
+    rows.append((99, "y.go", header))
+    files = spark.createDataFrame(rows, "doc_id int, path string, text string")
+    got = {r.doc_id: r.licence for r in licences.scan_licences(files, licences.notice_templates(spark)).collect()}
+    assert got == want | {99: "BSD-3-Clause"}
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     plain = "the weather is mild and the garden grows every day in spring"
     rows = [(i, f"{plain} {'you idiot' if i % 4 == 0 else 'my friend'}") for i in range(80)]
