@@ -78,17 +78,18 @@ def with_base_verdict(measured: DataFrame) -> DataFrame:
 def host_verdicts(judged: DataFrame) -> DataFrame:
     """(source, base_failed) rows to (source, documents, failed, failure_rate, host_failed).
 
-    The beta prior has the mean and the variance of the hosts' own rates. Documents without a
-    source belong to no host.
+    Rates are shrunk to a beta prior with the mean and the variance that hosts really have: what
+    small hosts' rates vary by chance alone is taken off first. If nothing is left, all hosts get
+    the mean. Documents without a source belong to no host.
     """
     hosts = judged.filter("source IS NOT NULL").groupBy("source").agg(
         F.count(F.lit(1)).alias("documents"), F.sum(F.col("base_failed").cast("bigint")).alias("failed"))
     rate = F.col("failed") / F.col("documents")
-    mean, variance = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    mean, variance = mean or 0.0, variance or 0.0
-    # A beta distribution's variance is mean * (1 - mean) / (strength + 1).
-    strength = max(1.0, mean * (1 - mean) / variance - 1) if variance else 1.0
-    shrunk = (F.col("failed") + mean * strength) / (F.col("documents") + strength)
+    mean, variance, chance = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("documents"))).first()
+    own = 0.0  # how alike two documents of a host are; 1 / (1 + the prior's weight in documents)
+    if variance and chance < 1:
+        own = min(1.0, max(0.0, (variance / (mean * (1 - mean)) - chance) / (1 - chance)))
+    shrunk = (F.col("failed") * own + (mean or 0.0) * (1 - own)) / (F.col("documents") * own + (1 - own))
     return hosts.withColumn("failure_rate", shrunk).withColumn("host_failed", F.col("failure_rate") > MOST_FAILING)
 
 
@@ -99,6 +100,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     without a source are judged by the base rules alone. Other columns are ignored.
     """
     judged = stored(with_base_verdict(measure(docs)))
-    hosts = host_verdicts(judged).select("source", "failure_rate", "host_failed")
+    # A table of known size: if it is small, documents needn't be dealt out by host.
+    hosts = stored(host_verdicts(judged).select("source", "failure_rate", "host_failed"))
     return judged.join(hosts, "source", "left").withColumn(
         "kept", ~F.col("base_failed") & ~F.coalesce("host_failed", F.lit(False)))

@@ -198,6 +198,22 @@ def test_licences_of_usual_headers(spark):
     assert got == {0: "MIT", 1: "BSD-3-Clause", 2: "(MIT OR Apache-2.0)", 3: "MIT", 4: None, 9: "GPL-3.0"}
 
 
+def test_hosts_are_judged_by_more_than_chance(spark):
+    """Made-up hosts as (documents, failed ones)."""
+    sizes = {"large": (40, 30), "unlucky": (3, 2), **{f"usual{i}": (10, 1) for i in range(8)}, "fair": (20, 5)}
+    rows = [(host, i < failed) for host, (n, failed) in sizes.items() for i in range(n)] + [(None, True)]
+    got = {r.source: (r.failure_rate, r.host_failed) for r in host_rules.host_verdicts(spark.createDataFrame(rows, "source string, base_failed boolean")).collect()}
+    rates = np.array([failed / n for n, failed in sizes.values()])
+    mean, chance = rates.mean(), np.mean([1 / n for n, _ in sizes.values()])
+    alike = (rates.var() / (mean * (1 - mean)) - chance) / (1 - chance)
+    weight = 1 / alike - 1
+    want = {host: (failed + mean * weight) / (n + weight) for host, (n, failed) in sizes.items()}
+    assert got == {host: (pytest.approx(rate), rate > 0.5) for host, rate in want.items()}
+    assert got["large"][1] and not got["unlucky"][1]
+    alone = host_rules.host_verdicts(spark.createDataFrame([("a", True), ("b", False), ("c", False)], "source string, base_failed boolean"))
+    assert {r.failure_rate for r in alone.collect()} == {pytest.approx(1 / 3)}
+
+
 HEADERS = {
     "BSD-3-Clause": "Copyright (c) 2020, The Authors\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without "
                     "modification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must "
