@@ -211,7 +211,7 @@ def test_hosts_are_judged_by_more_than_chance(spark):
     assert got == {host: (pytest.approx(rate), rate > 0.5) for host, rate in want.items()}
     assert got["large"][1] and not got["unlucky"][1]
     alone = host_rules.host_verdicts(spark.createDataFrame([("a", True), ("b", False), ("c", False)], "source string, base_failed boolean"))
-    assert {r.failure_rate for r in alone.collect()} == {pytest.approx(1 / 3)}
+    assert [r.failure_rate for r in alone.collect()] == [pytest.approx(1 / 3)] * 3
 
 
 HEADERS = {
