@@ -71,9 +71,8 @@ def reduction_summary(metrics: DataFrame, participations: DataFrame, procurement
     region = procurements.select("procurement_id", "region")
     m = metrics.join(region, "procurement_id")
     per_region = _distribution(m, ["region"]).withColumn("scope", F.lit("region"))
-    overall = _distribution(m.withColumn("region", F.lit(None).cast("string")), ["region"]).withColumn(
-        "scope", F.lit("all")
-    )
+    # Without keys there is a row even if nothing is priced.
+    overall = _distribution(m, []).withColumns({"region": F.lit(None).cast("string"), "scope": F.lit("all")})
     priced_procs = metrics.select("procurement_id").distinct()
     src = participations.join(priced_procs, "procurement_id", "left_semi").join(region, "procurement_id")
     src_region = src.groupBy("region").agg(F.count(F.lit(1)).alias("source_rows"))

@@ -70,3 +70,10 @@ def test_global_rank_is_dense_and_ordered(spark):
     assert [r["rank"] for r in by_rank] == list(range(1, 1001))
     expected = sorted(((-r.v, r.k) for r in ranked))
     assert [(-r.v, r.k) for r in by_rank] == expected
+
+
+def test_summary_without_any_price(spark):
+    entries = spark.createDataFrame([("P", "a", None, None)], "procurement_id string, participant_inn string, final_price decimal(18,2), role string")
+    notices = spark.createDataFrame([("P", "n", None)], "procurement_id string, region string, nmck decimal(18,2)")
+    rows = P.reduction_summary(P.price_metrics(entries, notices), entries, notices).collect()
+    assert [(r.scope, r.region, r.source_rows, r.priced_rows, r.median_pct, r.winners) for r in rows] == [("all", None, 0, 0, None, 0)]
