@@ -11,7 +11,7 @@ from bidscope.llm import host_rules, licences, main_text, merkle, phrase_index,
 from bidscope.llm import sequence_packing, surrogates, template_lines, toxicity, turn_repair, word_bpe
 from bidscope.sources.tables import read_table
 
-#: Turns a deployment's secret into surrogates; set it to keep them unlinkable to other corpora.
+#: Holds the secret that surrogates are made from; whoever knows it can test guesses at real values.
 SURROGATE_KEY_VARIABLE = "BIDSCOPE_SURROGATE_KEY"
 
 
@@ -31,10 +31,9 @@ def token_digests(spark: SparkSession, base: str) -> DataFrame:
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
-def private_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Documents whose personal data is replaced by surrogates."""
-    key = os.environ.get(SURROGATE_KEY_VARIABLE, "surrogates")
-    return surrogates.replace_personal_data(read_table(spark, base, "documents"), key)
+def private_documents(spark: SparkSession, base: str, key: str | None = None) -> DataFrame:
+    """Documents whose personal data is replaced by surrogates; without a key, the one in the environment is used."""
+    return surrogates.replace_personal_data(read_table(spark, base, "documents"), key or os.environ.get(SURROGATE_KEY_VARIABLE, ""))
 
 
 def file_licences(files: DataFrame) -> DataFrame:

@@ -179,6 +179,38 @@ def test_colliding_surrogates_are_made_again(spark, monkeypatch):
     assert len(set(got)) == 3 and "0" not in got
 
 
+# All people and numbers below are made up for the test.
+def test_no_two_people_share_an_invented_name(spark):
+    given, family = "Alma Bruno Carl Dora Emil Flora Hugo Martin Nora Paul".split(), "Martin Norholson Smith McDonald O'Brien Paul Valson".split()
+    people = [(g, f) for g in given for f in family]
+    rows = [(i, f"{'Mrs' if g[-1] == 'a' else 'Mr'} {g} {f} met Mr {f}.") for i, (g, f) in enumerate(people)]
+    for key in ("one", "two", "three"):
+        new = {}
+        for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), key).collect():
+            first, last, again = re.fullmatch(r"Mrs? ([A-Z]\w+) ([A-Z]\w+) met Mr ([A-Z]\w+)\.", r.text).groups()
+            assert last == again and not {first, last} & {*given, *family}
+            new.setdefault(("given", people[r.doc_id][0]), set()).add(first)
+            new.setdefault(("family", people[r.doc_id][1]), set()).add(last)
+        assert all(len(names) == 1 for names in new.values()) and len(set.union(*new.values())) == len(given) + len(family)
+
+
+def test_personal_data_of_many_forms(spark):
+    private = ["212-555-0100", "06 12 34 56 78", "020 7946 0958", "123-45-6789", "2001:db8::8a2e:370:7334", "4111 1111 1111 1111",
+               "DE89 3704 0044 0532 0130 00"]
+    plain = "At 12:34:56 on 2024-01-15 the std::map held 1 000 000 rows of version 1.2.3."
+    rows = [(None, f"Call {private[0]}."), (None, "Mail a.b@corp.example."), *[(i, f"It is {p}.") for i, p in enumerate(private)],
+            (10, "Dr Ann Lee wrote it."), (11, "We thank Ann Lee. Lee smiled."), (12, "On the lee side."), (13, plain), (13, plain), (14, None)]
+    got = [(r.doc_id, r.text) for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()]
+    assert len(got) == len(rows) and not [t for _, t in got for p in [*private, "a.b@", "Ann", "Lee"] if t and p in t]
+    texts = dict(got)
+    name = re.fullmatch(r"Dr (\w+ (\w+)) wrote it\.", texts[10])
+    assert texts[11] == f"We thank {name[1]}. {name[2]} smiled." and texts[12] == "On the lee side."
+    assert got.count((13, plain)) == 2 and texts[14] is None
+    assert surrogates._luhn(texts[5][6:-1]) == 0 and surrogates._remainder(texts[6][6:-1].lower()) == 1
+    with pytest.raises(ValueError, match="secret key"):
+        surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "")
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/x.py", "code"), (3, "a/b/c/COPYING", "Licensed under the Apache License, Version 2.0."),
             (4, "a/b/c/d/y.py", None), (5, "z.py", "code"), (6, "a/own.py", "# Licensed under CC BY-NC 4.0.\ncode"), (7, None, "code")]
