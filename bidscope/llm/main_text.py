@@ -3,12 +3,14 @@
 Every block element of a page gets a density: its characters per tag, corrected for link
 text. The element whose children's densities add up to the most holds the article. The
 lowest density on its path up to the page's body is the threshold for other parts of the
-same article elsewhere in the page.
+same article elsewhere in the page. Headings and text right beside the article belong to it
+at any density, unless they are mostly links.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from math import e, log
@@ -30,13 +32,14 @@ ASIDE = frozenset(
     "aside audio button canvas datalist dialog footer form head iframe menu nav object search select svg video".split())
 # Names in class, id or role that mark menus, notices, adverts, comments and the like.
 ASIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo cookie "
+    "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist comments contentinfo cookie "
     "cookies consent disqus footer masthead menu modal nav navbar navigation newsletter notice notices outbrain overlay pager "
     "pagination popup promo promoted recommended related replies respond share sharing sidebar signup social sponsor "
     "sponsored subscribe taboola toolbar widget".split())
 # Words that say where such a part stands or how it looks. Any other word, as in "with-sidebar", speaks of something else.
 PLACE_NAMES = frozenset(
-    "area bar block bottom box global left links list main page post primary right secondary section site top".split())
+    "area bar block bottom box global google inline left links list main page placeholder post primary reader readers right "
+    "secondary section site slot top unit user users".split())
 # Elements that an opening tag of the same group closes, up to the list or table around them.
 ITEMS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"),
          "td": ("td th", "tr table"), "th": ("td th", "tr table")}
@@ -58,18 +61,22 @@ class Page:
         self.texts: list[tuple[int, str]] = []
         self._open, self._parts = [0], []
         self._links, self._hidden = 0, 0
+        # Where the open elements of each name stand, and the inline element that hides its text: name, depth, how many are open.
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
+        self._inline: tuple[str, int, int] | None = None
+        html += ">"  # Ends a tag that the page leaves open.
         at = 0
         for token in _TOKEN.finditer(html):
             self._text(html[at : token.start()])
             at = token.end()
             if tag := token["tag"]:
                 (self._close if token["end"] else self._begin)(tag.lower(), token["attributes"])
-        self._text(html[at:])
+        self._text(html[at:-1])
         self._end_block()
         self._sum()
 
     def _text(self, text: str) -> None:
-        if text and not self._hidden:
+        if text and not self._hidden and not self._inline:
             text = unescape(text)
             self._parts.append(text)
             size, node = len("".join(text.split())), self._open[-1]
@@ -89,6 +96,13 @@ class Page:
         if tag not in BLOCKS and tag not in ASIDE:
             if self._hidden:
                 return
+            if self._inline:
+                name, depth, n = self._inline
+                self._inline = name, depth, n + (name == tag)
+                return
+            if tag not in VOID and self._is_aside(tag, attributes):
+                self._inline = tag, len(self._open), 1
+                return
             self.count[self._open[-1]] += 1
             if tag == "a":
                 self._links += 1
@@ -100,16 +114,12 @@ class Page:
         if self.tags[self._open[-1]] in ("p", "head") and tag in BLOCKS:
             self._pop()
         if tag in ITEMS:
-            same, around = (names.split() for names in ITEMS[tag])
-            for depth in range(len(self._open) - 1, 0, -1):
-                name = self.tags[self._open[depth]]
-                if name in same:
-                    self._pop(depth)
-                if name in same or name in around:
-                    break
+            same, around = (max((self._depths[name][-1] for name in names.split() if self._depths[name]), default=0) for names in ITEMS[tag])
+            if same > around:
+                self._pop(same)
         if tag in VOID or tag == "svg" and attributes.endswith("/"):
             return
-        if not self._hidden and self._is_aside(tag, attributes):
+        if not self._hidden and (self._inline or self._is_aside(tag, attributes)):
             self._hidden = len(self._open)
         if not self._hidden:
             self._links = 0
@@ -117,11 +127,11 @@ class Page:
         self.parents.append(self._open[-1])
         for column, start in ((self.chars, 0), (self.count, int(not self._hidden)), (self.link_chars, 0), (self.link_count, 0)):
             column.append(start)
+        self._depths[tag].append(len(self._open))
         self._open.append(len(self.tags) - 1)
 
     def _is_aside(self, tag: str, attributes: str) -> bool:
-        inside = any(self.tags[i] in ("article", "main") for i in self._open)
-        if tag in ASIDE or tag == "header" and not inside:
+        if tag in ASIDE or tag == "header" and not self._depths["article"] and not self._depths["main"]:
             return True
         if tag in ("article", "main") or not attributes.strip():
             return False
@@ -135,13 +145,18 @@ class Page:
                 self._links = max(0, self._links - 1)
         elif tag in BLOCKS or tag in ASIDE:
             self._end_block()
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self.tags[self._open[depth]] == tag:
-                    self._pop(depth)
-                    break
+            if self._depths[tag]:
+                self._pop(self._depths[tag][-1])
+        if self._inline and self._inline[0] == tag and not self._hidden:
+            name, depth, n = self._inline
+            self._inline = (name, depth, n - 1) if n > 1 else None
 
     def _pop(self, depth: int = -1) -> None:
+        for node in self._open[depth:]:
+            self._depths[self.tags[node]].pop()
         del self._open[depth:]
+        if self._inline and len(self._open) < self._inline[1]:
+            self._inline = None
         if not self._hidden:
             self._links = 0
         elif len(self._open) <= self._hidden:
@@ -177,9 +192,12 @@ class Page:
             node = self.parents[node]
             threshold = min(threshold, density[node])
         chosen = {*range(best, self.ends[best])}
-        for i in range(best + 1 if not best else 1, len(sums)):
-            if sums[i] and density[i] >= threshold and i not in chosen and not i < best < self.ends[i]:
+        for i in range(1, len(sums)):
+            beside = self.parents[i] == self.parents[best] and 2 * self.link_chars[i] < self.chars[i]
+            if sums[i] and (beside or density[i] >= threshold) and i not in chosen and not i < best < self.ends[i]:
                 chosen.update(range(i, self.ends[i]))
+        if best and 2 * self.link_chars[self.parents[best]] < self.chars[self.parents[best]]:
+            chosen.add(self.parents[best])  # Text of its own between the parts.
         return "\n\n".join(text for node, text in self.texts if node in chosen)
 
 
