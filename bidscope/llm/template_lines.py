@@ -111,10 +111,14 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
     row stays, with all its columns; only ``text`` changes, and ``dropped_lines`` is added (an
     input column of that name is replaced). Lines without a word stay. NULL texts stay NULL.
     """
-    found = recurring_lines(docs, least_documents).select(F.col("doc_id").alias("_doc"), F.col("lines").alias("_dropped"))
-    joined = docs.drop("dropped_lines").join(stored(found).hint("merge"), F.col("doc_id") == F.col("_doc"), "left").withColumn(
-        "_lines", F.when(F.col("_dropped").isNotNull(), F.split("text", "\n")))
-    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
-    kept = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")
-    return joined.withColumn("text", F.when(F.col("_dropped").isNotNull(), kept).otherwise(F.col("text"))).withColumn(
-        "dropped_lines", F.coalesce(F.size("_dropped"), F.lit(0)).cast("bigint")).drop("_doc", "_dropped", "_lines")
+    columns = [c for c in docs.columns if c != "dropped_lines"]
+    # The input's columns stay together in one, so no name of theirs can clash.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))
+    found = stored(recurring_lines(docs, least_documents).withColumnRenamed("lines", "dropped"))
+    joined = rows.join(found.hint("merge"), F.col("row.doc_id") == F.col("doc_id"), "left").withColumn(
+        "lines", F.when(F.col("dropped").isNotNull(), F.split("row.text", "\n")))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
+    kept = F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")
+    text = F.when(F.col("dropped").isNotNull(), kept).otherwise(F.col("row.text"))
+    return joined.select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in columns],
+                         F.coalesce(F.size("dropped"), F.lit(0)).cast("bigint").alias("dropped_lines"))
