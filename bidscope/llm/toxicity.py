@@ -34,6 +34,13 @@ LOOK_ALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l",
 }
+# The same in words of other scripts, told by their first and last letter.
+SCRIPTS = {
+    "аѝ": {"0": "о", "1": "і", "3": "з", "4": "ч", "5": "ѕ", "6": "б", "8": "в", "9": "д", "@": "а", "$": "ѕ", "!": "і", "(": "с"},
+    "άώ": {"0": "ο", "1": "ι", "3": "ε", "4": "α", "5": "ς", "6": "σ", "8": "θ", "9": "ρ", "@": "α", "$": "ς", "!": "ι", "€": "ε"},
+}
+# Letters outside the letter model that may be repeated to hide a word.
+OTHER_LETTERS = "абвгдежзийклмнопрстуфхцчшщъыьэюяіїєґαβγδεζηθικλμνξοπρστυφχψωąćčďęěğłńňőřśšťůűźżž"
 # Costs, as log probabilities, of reading a character as another letter, of skipping a separator, and of a shortened run.
 SWAPPED, SKIPPED, SHORTENED = -1.0, -0.5, -0.5
 
@@ -47,7 +54,7 @@ _EDGES = r"^[^\pL\pN@$]+|[^\pL\pN]+$"
 _LOOKS = "[0-9@$!|+(€£]"
 _DISGUISED = "|".join([
     rf"\pL{_LOOKS}", rf"{_LOOKS}\pL", r"(?:^|[^\pL])\pL(?:[-_.*~']\pL){2,}(?:[^\pL]|$)",
-    *(f"{c}{c}{c}" for c in LETTERS)])
+    *(f"{c}{c}{c}" for c in LETTERS + OTHER_LETTERS)])
 
 
 def letter_counts(docs: DataFrame) -> np.ndarray:
@@ -83,18 +90,22 @@ def letter_model(counts: np.ndarray) -> np.ndarray:
 
 
 def _lattice(word: str) -> list[list[tuple[str, float]]]:
-    """For each character or run of one letter, the letters it may stand for and their costs."""
+    """For each character or run of one letter, the letters it may stand for and their costs.
+
+    Letters that the model doesn't know stay, and look-alikes stand for letters of the word's script.
+    """
     steps: list[list[tuple[str, float]]] = []
+    looks = next((table for (first, last), table in SCRIPTS.items() if any(first <= c <= last for c in word)), LOOK_ALIKES)
     i = 0
     while i < len(word):
         c, end = word[i], i + 1
         while end < len(word) and word[end] == c:
             end += 1
         run = end - i
-        if c in _NUMBER:
+        if c in _NUMBER or c.isalpha():
             steps.append([(c * run, 0.0)] if run < 3 else [(c, SHORTENED), (c * 2, SHORTENED)])
-        elif c in LOOK_ALIKES:
-            steps += [[(x, SWAPPED) for x in LOOK_ALIKES[c]]] * min(run, 2)
+        elif c in looks:
+            steps += [[(x, SWAPPED) for x in looks[c]]] * min(run, 2)
         elif c == " ":
             steps.append([("", SKIPPED), (" ", 0.0)])
         else:
