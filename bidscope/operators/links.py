@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from bidscope.functions import rules as R
 from bidscope.operators.graph import connected_components
 from bidscope.operators.prices import reduction_pct
+from bidscope.operators.similar_sets import can_reach, in_prefix, rare_first
 
 # Register status marking a debarred (unreliable) supplier.
 DEBARRED_STATUS = "недобросовестный поставщик"
@@ -147,10 +148,22 @@ def document_matches(documents: DataFrame, min_jaccard: float = 0.5) -> DataFram
         F.array_distinct(F.flatten(F.collect_list(F.coalesce("fragment_hashes", F.array().cast("array<string>")))))
         .alias("_fr"),
     )
-    a = per.alias("a")
-    b = per.alias("b")
-    j = a.join(b, (F.col("a.procurement_id") == F.col("b.procurement_id"))
-               & (F.col("a.participant_inn") < F.col("b.participant_inn")))
+    # Bidders meet only through a common hash or author, or through their rarest fragments.
+    bidder = ["procurement_id", "participant_inn"]
+    fragments = rare_first(per.select(*bidder, F.explode("_fr").alias("element")), bidder, ["procurement_id", "element"]).filter(
+        in_prefix(min_jaccard))
+    met = None
+    for index, close in ((per.select(*bidder, F.explode("_h").alias("element")), F.lit(True)),
+                         (per.select(*bidder, F.explode("_au").alias("element")), F.lit(True)),
+                         (fragments, can_reach(min_jaccard, "a", "b"))):
+        pairs = index.alias("a").join(index.alias("b"), (F.col("a.procurement_id") == F.col("b.procurement_id"))
+                                      & (F.col("a.element") == F.col("b.element"))
+                                      & (F.col("a.participant_inn") < F.col("b.participant_inn")) & close).select(
+            "a.procurement_id", F.col("a.participant_inn").alias("inn_a"), F.col("b.participant_inn").alias("inn_b"))
+        met = pairs if met is None else met.unionByName(pairs)
+    j = met.distinct().alias("m").join(per.alias("a"), (F.col("m.procurement_id") == F.col("a.procurement_id"))
+                                       & (F.col("m.inn_a") == F.col("a.participant_inn"))).join(
+        per.alias("b"), (F.col("m.procurement_id") == F.col("b.procurement_id")) & (F.col("m.inn_b") == F.col("b.participant_inn")))
     union = F.size(F.array_union("a._fr", "b._fr"))
     out = j.select(
         F.col("a.procurement_id").alias("procurement_id"), F.col("a.participant_inn").alias("inn_a"),

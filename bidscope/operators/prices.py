@@ -52,21 +52,40 @@ def _distribution(df: DataFrame, keys: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("priced_rows"),
         F.count_distinct("procurement_id").alias("procurements"),
         F.min(v).alias("min_pct"),
-        F.percentile(v, 0.25).alias("q1_pct"),
-        F.percentile(v, 0.5).alias("median_pct"),
         F.avg(v).alias("mean_pct"),
-        F.percentile(v, 0.75).alias("q3_pct"),
         F.max(v).alias("max_pct"),
         F.count_if(F.col("winner_flag")).alias("winners"),
         F.count_if(~F.col("winner_flag")).alias("others"),
     )
 
 
+def exact_quantiles(rows: DataFrame, keys: list[str], value: str, shares: dict[str, float]) -> DataFrame:
+    """(keys, one column per share): exact quantiles with linear interpolation, as ``percentile`` gives them.
+
+    All rows are sorted once over range partitions, and the few at the wanted positions of each group
+    are picked out, so a group of any size is spread over tasks. NULL values don't count; NULL keys do.
+    """
+    group = F.struct(*[F.col(k) for k in keys])
+    placed = global_rank(rows.filter(F.col(value).isNotNull()).select(group.alias("_group"), F.col(value).cast("double").alias("_value")),
+                         [F.col("_group"), F.col("_value")])
+    groups = placed.groupBy("_group").agg(F.min("rank").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    at = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), ((F.col("_n") - 1) * F.lit(share)).alias("at")) for name, share in shares.items()]))
+    asked = groups.select("_group", "_start", at.alias("_q")).select(
+        "_group", F.col("_q.name").alias("_name"), F.col("_q.at").alias("_at"),
+        F.explode(F.array_distinct(F.array(F.floor("_q.at"), F.ceil("_q.at")))).alias("_whole"), "_start")
+    found = asked.withColumn("rank", F.col("_start") + F.col("_whole")).join(placed.select("rank", "_value"), "rank")
+    # The nearer of two neighbours weighs more; a whole position has only one.
+    weight = F.lit(1) - F.abs(F.col("_whole") - F.col("_at"))
+    one = found.groupBy("_group", "_name").agg(
+        F.when(F.min("_value") == F.max("_value"), F.min("_value")).otherwise(F.sum(F.col("_value") * weight)).alias("_value"))
+    return one.groupBy("_group").agg(*[F.max(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in shares]).select(
+        "_group.*", *shares)
+
+
 def reduction_summary(metrics: DataFrame, participations: DataFrame, procurements: DataFrame) -> DataFrame:
     """Counts, exact quartiles (linear interpolation), mean and winner counts, per region and overall.
 
     ``source_rows`` counts all participations of the group's procurements, priced or not.
-    Exact ``percentile`` keeps one group's values in memory; groups here are regions.
     """
     region = procurements.select("procurement_id", "region")
     m = metrics.join(region, "procurement_id")
@@ -81,13 +100,19 @@ def reduction_summary(metrics: DataFrame, participations: DataFrame, procurement
     )
     cols = ["scope", "region", "source_rows", "priced_rows", "procurements", "min_pct", "q1_pct", "median_pct",
             "mean_pct", "q3_pct", "max_pct", "winners", "others"]
+    scoped = F.explode(F.array(F.struct(F.lit("region").alias("scope"), "region"), F.struct(
+        F.lit("all").alias("scope"), F.lit(None).cast("string").alias("region"))))
+    quartiles = exact_quantiles(m.select(scoped.alias("_s"), "reduction_pct").select("_s.*", "reduction_pct"), ["scope", "region"],
+                                "reduction_pct", {"q1_pct": 0.25, "median_pct": 0.5, "q3_pct": 0.75})
     a = per_region.join(src_region, per_region["region"].eqNullSafe(src_region["region"]), "left").select(
         per_region["*"], src_region["source_rows"]
     )
     b = overall.join(src_all, overall["region"].eqNullSafe(src_all["region"])).select(
         overall["*"], src_all["source_rows"]
     )
-    return a.select(*cols).unionByName(b.select(*cols))
+    both = a.unionByName(b).alias("s")
+    return both.join(quartiles.alias("q"), (F.col("s.scope") == F.col("q.scope")) & F.col("s.region").eqNullSafe(F.col("q.region")), "left").select(
+        *[F.col(f"q.{c}" if c in ("q1_pct", "median_pct", "q3_pct") else f"s.{c}") for c in cols])
 
 
 def reduction_quantiles_approx(metrics: DataFrame, procurements: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -125,7 +150,7 @@ def ranked_reductions(metrics: DataFrame, procurements: DataFrame) -> DataFrame:
     ).select("procurement_id", "participant_inn", "region", "year", "nmck", "final_price", "reduction_pct",
              "winner_flag")
     ranked = global_rank(rows, [F.col("reduction_pct").desc(), F.col("procurement_id"), F.col("participant_inn")])
-    return ranked.select("rank", "procurement_id", "participant_inn", "region", "year", "nmck", "final_price",
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "procurement_id", "participant_inn", "region", "year", "nmck", "final_price",
                          "reduction_pct", "winner_flag")
 
 
@@ -151,7 +176,7 @@ def global_rank(df: DataFrame, order: list) -> DataFrame:
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("_part", "_offset", "_first")
     return sorted_df.join(F.broadcast(offsets), "_part").withColumn(
-        "rank", (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int")
+        "rank", F.col("_offset") + F.col("_id") - F.col("_first") + 1
     ).drop("_part", "_id", "_offset", "_first")
 
 

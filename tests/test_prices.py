@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from bidscope.operators import prices as P
 
@@ -63,7 +64,6 @@ def test_zero_and_missing_prices_dropped(spark):
 
 def test_global_rank_is_dense_and_ordered(spark):
     df = spark.range(0, 1000).selectExpr("CAST(id % 97 AS double) AS v", "CAST(id AS string) AS k").repartition(7)
-    from pyspark.sql import functions as F
 
     ranked = P.global_rank(df, [F.col("v").desc(), F.col("k")]).collect()
     by_rank = sorted(ranked, key=lambda r: r["rank"])
@@ -77,3 +77,14 @@ def test_summary_without_any_price(spark):
     notices = spark.createDataFrame([("P", "n", None)], "procurement_id string, region string, nmck decimal(18,2)")
     rows = P.reduction_summary(P.price_metrics(entries, notices), entries, notices).collect()
     assert [(r.scope, r.region, r.source_rows, r.priced_rows, r.median_pct, r.winners) for r in rows] == [("all", None, 0, 0, None, 0)]
+
+
+def test_exact_quantiles_equal_percentile(spark):
+    shares = {"low": 0.25, "middle": 0.5, "high": 0.9}
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 3 > 0, F.when(F.col("id") < 2900, "most").otherwise("few")).alias("region"),
+        F.when(F.col("id") % 11 > 0, F.col("id") * 7919 % 500 / 10).alias("v")).unionByName(
+        spark.createDataFrame([("one", 2.5), ("none", None)], "region string, v double"))
+    got = {r[0]: r[1:] for r in P.exact_quantiles(rows, ["region"], "v", shares).collect()}
+    expected = rows.groupBy("region").agg(*[F.percentile("v", share) for share in shares.values()]).collect()
+    assert got == {r[0]: pytest.approx(r[1:], abs=1e-12) for r in expected if r[0] != "none"}
