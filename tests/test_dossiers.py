@@ -69,6 +69,14 @@ def test_markets_that_the_limit_law_serves_are_left_out(spark):
     assert M.rotation_permutation_test(*_market(spark, ["ab"])).count() == 0
 
 
+def test_draws_are_no_rows_and_do_not_depend_on_their_split(spark, monkeypatch):
+    market = _market(spark, ["ab", "ab", "abc", "acd", "ad", "bcd"])
+    whole = M.rotation_permutation_test(*market)
+    assert "draw#" not in whole._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(M, "CHOICES_TOGETHER", 20_000)
+    assert M.rotation_permutation_test(*market).collect() == whole.collect()
+
+
 def test_near_bids_are_the_close_pairs_of_all_pairs(spark):
     rows = [(f"B{i}", "P", "abc"[i % 3], _at(s)) for i, s in enumerate([0, 0, 4, 5, 5, 9.999999, 10, 15, 60, 65.000001, 70])]
     bids = spark.createDataFrame(rows, "bid_id string, procurement_id string, participant_inn string, submitted_at timestamp")
