@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from bidscope.operators import links as L
+from bidscope.operators import similar_sets
 from bidscope.operators.similar_sets import best_peers
 
 
@@ -30,6 +31,12 @@ def test_best_peers_equal_all_pairs(spark, k):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+@pytest.mark.parametrize("common_from", [2, 12])
+def test_common_elements_count_without_pairing_sets(spark, monkeypatch, common_from):
+    monkeypatch.setattr(similar_sets, "COMMON_FROM", common_from)
+    test_best_peers_equal_all_pairs(spark, 4)
+
+
 def test_no_sets_have_no_peers(spark):
     assert best_peers(spark.createDataFrame([], "item string, element string"), 5).collect() == []
 
