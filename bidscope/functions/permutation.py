@@ -38,28 +38,48 @@ def close_pairs(t_sorted: np.ndarray, delta: int) -> tuple[np.ndarray, np.ndarra
     return i, j
 
 
-def permuted_labels(rng: np.random.Generator, labels: np.ndarray, strata: np.ndarray | None, b: int) -> np.ndarray:
-    """``b`` label permutations, shuffled only within equal ``strata`` values when given."""
-    n = len(labels)
-    if strata is None:
-        return rng.permuted(np.broadcast_to(labels, (b, n)).copy(), axis=1)
-    grouped = np.argsort(strata, kind="stable")
-    keys = rng.random((b, n)) + strata[grouped][None, :] * 2.0
-    order = np.argsort(keys, axis=1)
-    out = np.empty((b, n), dtype=labels.dtype)
-    out[:, grouped] = labels[grouped][order]
-    return out
+def permuted_labels(rng: np.random.Generator, labels: np.ndarray, strata: np.ndarray | None, b: int,
+                    wanted: np.ndarray | None = None) -> np.ndarray:
+    """``b`` label permutations, shuffled only within equal ``strata`` values when given.
+
+    Of each permutation only the ``wanted`` positions (all by default) are drawn, one after the
+    other without replacement, which gives them the same labels as a permutation of all would.
+    """
+    wanted = np.arange(len(labels)) if wanted is None else wanted
+    out = np.empty((len(wanted), b), dtype=labels.dtype)
+    column = np.arange(b)
+    for stratum in [None] if strata is None else np.unique(strata[wanted]):
+        pool = labels if stratum is None else labels[strata == stratum]
+        places = np.arange(len(wanted)) if stratum is None else np.flatnonzero(strata[wanted] == stratum)
+        if (pool == pool[0]).all():
+            out[places] = pool[0]
+            continue
+        left = np.repeat(pool, b)  # row by row: the bids not drawn yet, after those that were
+        for drawn, place in enumerate(places):
+            at = rng.integers(drawn, len(pool), size=b, dtype=np.int32).astype(np.int64) * b + column
+            out[place] = left[at]
+            left[at] = left[drawn * b:(drawn + 1) * b]
+    return out.T
+
+
+def _wanted(i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions that occur in pairs, and the pairs by their places among these."""
+    wanted, places = np.unique(np.concatenate([i, j]), return_inverse=True)
+    return wanted, places[:len(i)], places[len(i):]
 
 
 def null_cross_counts(labels: np.ndarray, i: np.ndarray, j: np.ndarray, strata: np.ndarray | None,
                       permutations: int, rng: np.random.Generator) -> np.ndarray:
     """Close cross-label pair counts under ``permutations`` random relabellings."""
+    if len(i) == 0:
+        return np.zeros(permutations, dtype=np.int64)
     out = np.empty(permutations, dtype=np.int64)
+    wanted, i, j = _wanted(i, j)
     step = max(1, min(permutations, CHUNK_CELLS // max(len(i), len(labels), 1)))
     done = 0
     while done < permutations:
         b = min(step, permutations - done)
-        perm = permuted_labels(rng, labels, strata, b)
+        perm = permuted_labels(rng, labels, strata, b, wanted)
         out[done:done + b] = np.count_nonzero(perm[:, i] != perm[:, j], axis=1)
         done += b
     return out
@@ -69,11 +89,12 @@ def null_pair_counts(labels: np.ndarray, k: int, i: np.ndarray, j: np.ndarray, p
                      rng: np.random.Generator) -> Iterator[np.ndarray]:
     """Close pairs between every two labels under random relabellings, as blocks of k x k counts (upper triangle used)."""
     cells = max(len(i), len(labels), k * k, 1)
+    wanted, i, j = _wanted(i, j)
     step = max(1, min(permutations, CHUNK_CELLS // cells))
     done = 0
     while done < permutations:
         b = min(step, permutations - done)
-        perm = permuted_labels(rng, labels, None, b)
+        perm = permuted_labels(rng, labels, None, b, wanted)
         a = perm[:, i]
         c = perm[:, j]
         lo = np.minimum(a, c)

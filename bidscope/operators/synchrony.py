@@ -16,7 +16,9 @@ exact histograms of the null counts.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
+from itertools import pairwise, repeat
 
 import numpy as np
 import pandas as pd
@@ -183,12 +185,14 @@ def spread_work(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *keys)
 
 
-def _per_procurement_frames(run_one):
-    """Apply a one-procurement kernel to every procurement of a group."""
+def _per_procurement_frames(run_one, columns: list[str]):
+    """Apply a kernel from the bids of one procurement, in time order, to rows to every procurement of a group."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = [run_one(g) for _, g in pdf.groupby("procurement_id", sort=False)]
-        return pd.concat(parts, ignore_index=True) if parts else run_one(pdf.iloc[0:0])
+        pdf = pdf.sort_values(["procurement_id", "_t", "bid_id"], kind="stable")
+        ids = pdf["procurement_id"].to_numpy()
+        cuts = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1), len(pdf)] if len(pdf) else [0]
+        return pd.DataFrame([row for a, b in pairwise(cuts) for row in run_one(pdf.iloc[a:b])], columns=columns)
 
     return run
 
@@ -203,10 +207,7 @@ HIST_SCHEMA = "procurement_id string, null_near long, freq long"
 def _histogram_kernel(delta: int, permutations: int, seed: int, stratified: bool):
     delta_us = int(delta * MICROS)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty:
-            return pd.DataFrame({"procurement_id": [], "null_near": [], "freq": []})
-        pdf = pdf.sort_values(["_t", "bid_id"], kind="stable")
+    def run(pdf: pd.DataFrame) -> Iterable[tuple]:
         pid = str(pdf["procurement_id"].iloc[0])
         block = int(pdf["_block"].iloc[0])
         blocks = int(pdf["_blocks"].iloc[0])
@@ -219,22 +220,23 @@ def _histogram_kernel(delta: int, permutations: int, seed: int, stratified: bool
         rng = np.random.default_rng(K.stream_seed(seed, pid, block))
         counts = K.null_cross_counts(labels, i, j, strata, b, rng)
         values, freq = np.unique(counts, return_counts=True)
-        return pd.DataFrame({"procurement_id": pid, "null_near": values.astype(np.int64),
-                             "freq": freq.astype(np.int64)})
+        return zip(repeat(pid), values.tolist(), freq.tolist())
 
-    return _per_procurement_frames(run)
+    return _per_procurement_frames(run, ["procurement_id", "null_near", "freq"])
 
 
 def _null_histogram(events: DataFrame, testable: DataFrame, delta: float, permutations: int, seed: int,
                     stratum: str | None) -> DataFrame:
-    plan = _block_plan(testable, permutations)
+    """How often each number of close pairs comes up. Without close bids it is zero in every permutation."""
+    plan = _block_plan(testable.filter("close_d > 0"), permutations)
+    never = testable.filter("close_d = 0").select("procurement_id", F.lit(0).cast("long").alias("null_near"), F.lit(permutations).cast("long").alias("freq"))
     cols = ["procurement_id", "bid_id", "participant_inn", "_t"]
     e = _timed(events).select(*cols, (F.col(stratum) if stratum else F.lit(None).cast("string")).alias("_stratum"))
     blocked = _explode_blocks(e, plan)
     hist = spread_work(blocked, "_group", "_block").groupBy("_group", "_block").applyInPandas(
         _histogram_kernel(delta, permutations, seed, stratum is not None), HIST_SCHEMA
     )
-    return hist.groupBy("procurement_id", "null_near").agg(F.sum("freq").alias("freq"))
+    return hist.groupBy("procurement_id", "null_near").agg(F.sum("freq").alias("freq")).unionByName(never)
 
 
 def _summarise_null(hist: DataFrame, observed: DataFrame) -> DataFrame:
@@ -336,10 +338,7 @@ def _pair_kernel(delta: int, permutations: int, seed: int):
     delta_us = int(delta * MICROS)
     columns = ["procurement_id", "inn_a", "inn_b", "pair_events", "near", "min_gap_us", "exceed", "permutations"]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty:
-            return pd.DataFrame({c: [] for c in columns})
-        pdf = pdf.sort_values(["_t", "bid_id"], kind="stable")
+    def run(pdf: pd.DataFrame) -> Iterable[tuple]:
         pid = str(pdf["procurement_id"].iloc[0])
         block = int(pdf["_block"].iloc[0])
         blocks = int(pdf["_blocks"].iloc[0])
@@ -368,9 +367,9 @@ def _pair_kernel(delta: int, permutations: int, seed: int):
                     gap = int(min(left.min(), right.min()))
                 rows.append((pid, names[a], names[c], int(sizes[a] * sizes[c]), int(observed[a, c]), gap,
                              int(exceed[a, c]), b))
-        return pd.DataFrame(rows, columns=columns)
+        return rows
 
-    return _per_procurement_frames(run)
+    return _per_procurement_frames(run, columns)
 
 
 def pair_synchrony_test(events: DataFrame, delta: float = 5, permutations: int = 10000,
@@ -406,10 +405,7 @@ PAIR_HISTOGRAM = "procurement_id string, inn_a string, inn_b string, near long,
 def _pair_histogram_kernel(delta: float, permutations: int, seed: int):
     delta_us = int(delta * MICROS)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty:
-            return pd.DataFrame({c: [] for c in ("procurement_id", "inn_a", "inn_b", "near", "freq")})
-        pdf = pdf.sort_values(["_t", "bid_id"], kind="stable")
+    def run(pdf: pd.DataFrame) -> Iterable[tuple]:
         pid, block, blocks = str(pdf["procurement_id"].iloc[0]), int(pdf["_block"].iloc[0]), int(pdf["_blocks"].iloc[0])
         codes, names = pd.factorize(pdf["participant_inn"], sort=True)
         k, names = len(names), np.asarray(names)
@@ -419,9 +415,9 @@ def _pair_histogram_kernel(delta: float, permutations: int, seed: int):
         pair, near = np.nonzero(found)
         keep = pair // k < pair % k
         pair, near = pair[keep], near[keep]
-        return pd.DataFrame({"procurement_id": pid, "inn_a": names[pair // k], "inn_b": names[pair % k], "near": near, "freq": found[pair, near]})
+        return zip(repeat(pid), names[pair // k].tolist(), names[pair % k].tolist(), near.tolist(), found[pair, near].tolist())
 
-    return _per_procurement_frames(run)
+    return _per_procurement_frames(run, ["procurement_id", "inn_a", "inn_b", "near", "freq"])
 
 
 @F.pandas_udf(ArrayType(DoubleType()))
