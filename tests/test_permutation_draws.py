@@ -23,3 +23,11 @@ def test_drawn_labels_are_those_of_whole_permutations():
     exact = np.bincount((every[:, I] != every[:, J]).sum(axis=1), minlength=3) / len(every)
     drawn = K.null_cross_counts(LABELS, I, J, None, 100_000, np.random.default_rng(1))
     assert np.bincount(drawn, minlength=3) / 100_000 == pytest.approx(exact, abs=0.01)
+
+
+def test_labels_stay_in_their_stage():
+    strata = np.array([0, 1, 0, 1, 1])
+    drawn = K.permuted_labels(np.random.default_rng(2), LABELS, strata, 50_000, np.array([0, 1, 3]))
+    assert set(drawn[:, 0]) == {0, 1} and set(drawn[:, 1]) == {0, 1, 2}
+    pairs, n = np.unique(drawn[:, 1:], axis=0, return_counts=True)
+    assert len(pairs) == 6 and n / 50_000 == pytest.approx(np.full(6, 1 / 6), abs=0.01)
