@@ -106,10 +106,23 @@ def null_pair_counts(labels: np.ndarray, k: int, i: np.ndarray, j: np.ndarray, p
 
 def null_pair_exceed(labels: np.ndarray, k: int, i: np.ndarray, j: np.ndarray, observed: np.ndarray,
                      permutations: int, rng: np.random.Generator) -> np.ndarray:
-    """Per unordered label pair: permutations whose close pair count between the two labels reaches the observed count."""
-    exceed = np.zeros((k, k), dtype=np.int64)
-    for counts in null_pair_counts(labels, k, i, j, permutations, rng):
-        exceed += (counts >= observed[None, :, :]).sum(axis=0)
+    """Per unordered label pair: permutations whose close pair count between the two labels reaches the observed count.
+
+    Every permutation reaches a count of zero, so with few close pairs only the labels that they join are looked at.
+    """
+    exceed = np.where(observed > 0, 0, permutations)
+    if len(i) > k:
+        for counts in null_pair_counts(labels, k, i, j, permutations, rng):
+            exceed += np.where(observed > 0, (counts >= observed[None, :, :]).sum(axis=0), 0)
+    elif len(i):
+        wanted, i, j = _wanted(i, j)
+        step = max(1, CHUNK_CELLS // len(labels))
+        for done in range(0, permutations, step):
+            perm = permuted_labels(rng, labels.astype(np.int32), None, min(step, permutations - done), wanted).T
+            one, two = perm[i], perm[j]
+            for a, c in np.argwhere(observed > 0):
+                joined = ((one == a) & (two == c)) | ((one == c) & (two == a))
+                exceed[a, c] += np.count_nonzero(joined.sum(axis=0) >= observed[a, c])
     return exceed
 
 

@@ -31,3 +31,21 @@ def test_labels_stay_in_their_stage():
     assert set(drawn[:, 0]) == {0, 1} and set(drawn[:, 1]) == {0, 1, 2}
     pairs, n = np.unique(drawn[:, 1:], axis=0, return_counts=True)
     assert len(pairs) == 6 and n / 50_000 == pytest.approx(np.full(6, 1 / 6), abs=0.01)
+
+
+@pytest.mark.parametrize("repeats", [1, 3])
+def test_pairs_reach_their_observed_counts(repeats):
+    """Few close pairs are counted one by one, many through a table of all labels."""
+    i, j = np.tile(I, repeats), np.tile(J, repeats)
+    observed = np.zeros((3, 3), dtype=np.int64)
+    observed[0, 1] = observed[1, 2] = repeats
+    every = np.array(list(permutations(LABELS)))
+    got = K.null_pair_exceed(LABELS, 3, i, j, observed, 50_000, np.random.default_rng(3)) / 50_000
+    for a, b in [(0, 1), (1, 2), (0, 2)]:
+        joined = (np.sort(np.stack([every[:, i], every[:, j]]), axis=0) == np.array([a, b])[:, None, None]).all(axis=0).sum(axis=1)
+        assert got[a, b] == pytest.approx((joined >= observed[a, b]).mean(), abs=0.01)
+
+
+def test_pairs_without_close_bids_need_no_draws():
+    none = np.array([], dtype=np.int64)
+    assert (K.null_pair_exceed(LABELS, 3, none, none, np.zeros((3, 3), dtype=np.int64), 9, rng=None) == 9).all()
