@@ -8,6 +8,8 @@ standing price of a bidder at a moment) are a union of probe rows with bid rows
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -193,49 +195,82 @@ def price_change_correlation(bids: DataFrame, window_seconds: int = 60) -> DataF
     return out.select(*key, "n", F.when(ok, F.col("_p")).alias("pearson"), F.when(ok, F.col("_s")).alias("spearman"))
 
 
-def dtw_distance(ta: np.ndarray, ya: np.ndarray, tb: np.ndarray, yb: np.ndarray) -> float:
-    """Classic DTW with cost |ya - yb| + |ta - tb|, filled one anti-diagonal at a time."""
-    n, m = len(ta), len(tb)
-    cost = np.abs(ya[:, None] - yb[None, :]) + np.abs(ta[:, None] - tb[None, :])
-    d = np.full((n + 1, m + 1), np.inf)
-    d[0, 0] = 0.0
-    for s in range(2, n + m + 1):
-        i = np.arange(max(1, s - m), min(n, s - 1) + 1)
-        j = s - i
-        d[i, j] = cost[i - 1, j - 1] + np.minimum(np.minimum(d[i - 1, j], d[i, j - 1]), d[i - 1, j - 1])
-    return float(d[n, m])
+#: Cells of cost tables that are filled at once.
+CELLS_TOGETHER = 1_000_000
+
+
+def dtw_distances(t: np.ndarray, y: np.ndarray, starts: np.ndarray, lengths: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Classic DTW with cost |ya - yb| + |ta - tb| for the pairs (a, b) of paths, which lie in ``t`` and ``y`` one after the other.
+
+    Pairs of similar length are filled together, one anti-diagonal at a time. What a shorter
+    path is padded with lies behind its last point and changes nothing before it.
+    """
+    longer, shorter = np.where(lengths[a] >= lengths[b], (a, b), (b, a))
+    order = np.argsort(-lengths[longer], kind="stable")
+    out, done = np.empty(len(a)), 0
+    while done < len(a):
+        n = int(lengths[longer[order[done]]])
+        here = order[done:done + max(1, CELLS_TOGETHER // (n * n))]
+        m = int(lengths[shorter[here]].max())
+        one, two = (starts[p] + np.minimum(np.arange(size)[:, None], lengths[p] - 1) for p, size in ((longer[here], n), (shorter[here], m)))
+        cost = np.abs(y[one][:, None] - y[two][None]) + np.abs(t[one][:, None] - t[two][None])
+        d = np.full((n + 1, m + 1, len(here)), np.inf)
+        d[0, 0] = 0.0
+        for s in range(2, n + m + 1):
+            i = np.arange(max(1, s - m), min(n, s - 1) + 1)
+            j = s - i
+            d[i, j] = cost[i - 1, j - 1] + np.minimum(np.minimum(d[i - 1, j], d[i, j - 1]), d[i - 1, j - 1])
+        out[here] = d[lengths[longer[here]], lengths[shorter[here]], np.arange(len(here))]
+        done += len(here)
+    return out
 
 
 DTW_SCHEMA = "procurement_id string, inn_a string, inn_b string, len_a int, len_b int, dtw double"
 
 
-def _dtw_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["participant_inn", "_t", "bid_id"], kind="stable")
-    pid = str(pdf["procurement_id"].iloc[0])
-    paths = {inn: (g["_tn"].to_numpy(float), g["_y"].to_numpy(float)) for inn, g in pdf.groupby("participant_inn")}
-    names = sorted(paths)
-    rows = []
-    for x, a in enumerate(names):
-        for b in names[x + 1:]:
-            ta, ya = paths[a]
-            tb, yb = paths[b]
-            rows.append((pid, a, b, len(ta), len(tb), dtw_distance(ta, ya, tb, yb)))
-    return pd.DataFrame(rows, columns=["procurement_id", "inn_a", "inn_b", "len_a", "len_b", "dtw"])
+def _dtw_pairs(bids: pd.DataFrame) -> pd.DataFrame:
+    """All pairs of paths of whole procurements; rows are sorted by procurement, bidder and time."""
+    ids, inns = bids["procurement_id"].to_numpy(), bids["participant_inn"].to_numpy()
+    starts = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (inns[1:] != inns[:-1])])[:len(ids)])
+    lengths = np.diff(np.append(starts, len(ids)))
+    ids, inns = ids[starts], inns[starts]
+    first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])[:len(ids)])
+    sizes = np.diff(np.append(first, len(ids)))
+    later = np.repeat(first + sizes, sizes) - np.arange(len(ids)) - 1
+    a = np.repeat(np.arange(len(ids)), later)
+    b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(later) - later, later)
+    dtw = dtw_distances(bids["_tn"].to_numpy(float), bids["_y"].to_numpy(float), starts, lengths, a, b)
+    return pd.DataFrame({"procurement_id": ids[a], "inn_a": inns[a], "inn_b": inns[b], "len_a": lengths[a], "len_b": lengths[b], "dtw": dtw})
+
+
+def _dtw_of_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The last procurement of a batch waits for the next one, which may go on with it."""
+    rest = None
+    for bids in batches:
+        if bids.empty:
+            continue
+        bids = bids if rest is None else pd.concat([rest, bids], ignore_index=True)
+        last = bids["procurement_id"] == bids["procurement_id"].iloc[-1]
+        rest = bids[last]
+        yield _dtw_pairs(bids[~last])
+    if rest is not None:
+        yield _dtw_pairs(rest)
 
 
 def trajectory_dtw(bids: DataFrame, procurements: DataFrame) -> DataFrame:
-    """DTW distance for every co-bidder pair; one pandas group per procurement."""
+    """DTW distance for every co-bidder pair, for the pairs of many procurements together."""
     b = _timed_priced(bids).join(
         procurements.select("procurement_id", "nmck").filter(F.col("nmck") > 0), "procurement_id"
     )
     w = Window.partitionBy("procurement_id")
     b = b.withColumn("_first", F.min("_t").over(w)).withColumn("_span", F.max("_t").over(w) - F.col("_first"))
-    b = b.filter(F.col("_span") > 0).select(
+    b = b.filter((F.col("_span") > 0) & F.col("participant_inn").isNotNull()).select(
         "procurement_id", "participant_inn", "bid_id", "_t",
         F.try_divide(F.col("_t") - F.col("_first"), F.col("_span")).alias("_tn"),
         F.try_divide(F.col("price").cast("double"), F.col("nmck").cast("double")).alias("_y"),
     )
-    return spread_work(b, "procurement_id").groupBy("procurement_id").applyInPandas(_dtw_group, DTW_SCHEMA)
+    ordered = spread_work(b, "procurement_id").sortWithinPartitions("procurement_id", "participant_inn", "_t", "bid_id")
+    return ordered.mapInPandas(_dtw_of_sorted, DTW_SCHEMA)
 
 
 def price_ladder(participations: DataFrame, procurements: DataFrame, bids: DataFrame, contracts: DataFrame,
