@@ -172,3 +172,9 @@ def test_price_change_correlation_of_steady_and_silent_bidders(spark):
     got = {(r.inn_a, r.inn_b): r for r in B.price_change_correlation(df).collect()}
     assert set(got) == {("a", "b"), ("a", "c"), ("b", "c")}
     assert all(r.pearson is None and r.spearman is None for r in got.values())
+
+
+def test_statistic_sorts_bids_twice_only(spark):
+    """Once by time within a procurement and once within a bidder, whatever the number of windows."""
+    plan = Y.synchrony_statistic(_events(spark, [("a", "P", "A", 0)]), 5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 2
