@@ -51,6 +51,17 @@ def test_chains_equal_enumeration(spark):
     assert {(r.contract_id, r.end_inn, r.kind, r.transfers, r.arrival_date) for r in got} == want and len(got) == len(want)
 
 
+def test_firm_in_the_middle_of_everything(spark):
+    """Thirty firms pay one that pays thirty others, of which one leads to a rival of each payer."""
+    steps = spark.createDataFrame([(f"s{i}", "hub", _day(i)) for i in range(30)] + [("hub", f"t{i}", _day(i + 5)) for i in range(30)] + [
+        (f"t{i}", f"r{i}", _day(i + 6)) for i in range(30)], "payer string, payee string, paid date")
+    openings = steps.filter("payee = 'hub'").selectExpr("payer AS supplier", "payee AS opened", "paid AS day")
+    ends = openings.selectExpr("*", "replace(supplier, 's', 'r') AS firm")
+    got = chains._arrivals_at(ends, openings, steps).collect()
+    assert {(r.supplier, r.firm, r.transfers, r.arrival) for r in got if r.firm[0] == "r"} == {(f"s{i}", f"r{i}", 3, _day(i + 6)) for i in range(30)}
+    assert len(got) == 60  # not 30 * 30 and more
+
+
 def test_moves_of_directors(spark):
     rows = [("A", 1, "Ann  Lee", "ok"), ("A ", 5, "ann lee", "недобросовестный поставщик"), ("A", 9, "Bob", None), ("A", 9, "Bob", None),
             ("B", 5, "Ann Lee", None), ("C", 7, "ANN LEE", None), ("D", 7, "Ann Lee ", None), ("E", 8, "Ann Lee", None),
