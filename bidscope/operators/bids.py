@@ -136,55 +136,68 @@ def trajectory_grid(bids: DataFrame, procurements: DataFrame) -> DataFrame:
     )
 
 
-def price_change_correlation(bids: DataFrame, window_seconds: int = 60) -> DataFrame:
-    """Pearson and Spearman (average ranks) of two bidders' relative price changes
-    over common fixed windows counted from the procurement's first bid."""
-    b = _timed_priced(bids)
+def price_change_stretches(bids: DataFrame, window_seconds: int = 60) -> DataFrame:
+    """Each bidder's relative price changes per window as stretches of equal change, ``start`` to before ``end``.
+
+    Windows are counted from the procurement's first bid. A price changes only in windows with a
+    bid, so there are at most two stretches per bid, however long the auction lasts. Windows
+    without a change (before the second price and after a price of zero) are in none.
+    """
     width = window_seconds * MICROS
-    span = b.groupBy("procurement_id").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
-    bidders = b.select("procurement_id", "participant_inn").distinct().join(span, "procurement_id")
-    probes = bidders.select(
-        "procurement_id", "participant_inn", "_first",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_last") - F.col("_first")) / width).cast("long")))
-        .alias("_probe"),
-    ).withColumn("_t", F.col("_first") + (F.col("_probe") + 1) * width)
-    lv = _standing_price(b, probes)
-    w = Window.partitionBy("procurement_id", "participant_inn").orderBy("_probe")
-    ch = lv.withColumn("_prev", F.lag("_level").over(w)).withColumn(
+    proc = Window.partitionBy("procurement_id")
+    b = _timed_priced(bids).select("procurement_id", "participant_inn", "_t", "bid_id", "price").withColumn(
+        "_first", F.min("_t").over(proc)).withColumn("_last", F.max("_t").over(proc))
+    # A window's end belongs to it.
+    placed = b.withColumn("start", F.greatest(F.expr(f"(_t - _first + {width - 1}) div {width}") - 1, F.lit(0))).withColumn(
+        "_windows", F.expr(f"(_last - _first) div {width}") + 1)
+    levels = placed.groupBy("procurement_id", "participant_inn", "start").agg(
+        F.max_by("price", F.struct("_t", "bid_id")).cast("double").alias("_level"), F.first("_windows").alias("_windows"))
+    w = Window.partitionBy("procurement_id", "participant_inn").orderBy("start")
+    levels = levels.withColumn("_prev", F.lag("_level").over(w)).withColumn("_next", F.coalesce(F.lead("start").over(w), "_windows"))
+
+    def stretch(start: Column, end: Column, before: Column) -> Column:
         # Rounded, so that equal changes are equal whatever their last binary digit.
-        "_chg", F.round(F.try_divide(F.col("_level").cast("double"), F.col("_prev").cast("double")) - 1, 12)
-    ).filter(F.col("_chg").isNotNull()).select("procurement_id", "participant_inn", "_probe", "_chg")
-    a = ch.alias("a")
-    c = ch.alias("c")
-    pairs = a.join(c, (F.col("a.procurement_id") == F.col("c.procurement_id"))
-                   & (F.col("a._probe") == F.col("c._probe"))
-                   & (F.col("a.participant_inn") < F.col("c.participant_inn"))).select(
-        F.col("a.procurement_id").alias("procurement_id"), F.col("a.participant_inn").alias("inn_a"),
-        F.col("c.participant_inn").alias("inn_b"), F.col("a._chg").alias("x"), F.col("c._chg").alias("y"),
-    )
+        return F.struct(start.alias("start"), end.alias("end"), F.round(F.try_divide(F.col("_level"), before) - 1, 12).alias("change"))
+
+    after = F.col("start") + 1
+    return levels.select("procurement_id", "participant_inn", F.inline(F.array(
+        stretch(F.col("start"), after, F.col("_prev")), stretch(after, F.col("_next"), F.col("_level"))))).filter("change IS NOT NULL AND start < end")
+
+
+def price_change_correlation(bids: DataFrame, window_seconds: int = 60) -> DataFrame:
+    """Pearson and Spearman (average ranks) of two bidders' relative price changes
+    over common fixed windows counted from the procurement's first bid.
+
+    Windows in which neither price moves count together, with their number as weight.
+    """
+    changes = price_change_stretches(bids, window_seconds)
+    a = changes.select("procurement_id", F.col("participant_inn").alias("inn_a"), F.col("start").alias("_sa"), F.col("end").alias("_ea"), F.col("change").alias("x"))
+    c = changes.select("procurement_id", F.col("participant_inn").alias("inn_b"), F.col("start").alias("_sb"), F.col("end").alias("_eb"), F.col("change").alias("y"))
     key = ["procurement_id", "inn_a", "inn_b"]
+    pairs = a.join(c, "procurement_id").filter("inn_a < inn_b AND _sa < _eb AND _sb < _ea").select(
+        *key, "x", "y", (F.least("_ea", "_eb") - F.greatest("_sa", "_sb")).alias("_n")).groupBy(*key, "x", "y").agg(F.sum("_n").alias("_n"))
+    grp = Window.partitionBy(*key)
 
     def avg_rank(col: str) -> Column:
-        grp = Window.partitionBy(*key)
-        return F.rank().over(grp.orderBy(col)) + (F.count(F.lit(1)).over(Window.partitionBy(*key, col)) - 1) / 2.0
+        return F.sum("_n").over(grp.orderBy(col)) - (F.sum("_n").over(Window.partitionBy(*key, col)) - 1) / 2.0
 
     ranked = pairs.withColumn("rx", avg_rank("x")).withColumn("ry", avg_rank("y"))
-    grp = Window.partitionBy(*key)
-    for c in ("x", "y", "rx", "ry"):
-        ranked = ranked.withColumn(f"_d{c}", F.col(c) - F.avg(c).over(grp))
+    for v in ("x", "y", "rx", "ry"):
+        ranked = ranked.withColumn(f"_d{v}", F.col(v) - F.sum(F.col(v) * F.col("_n")).over(grp) / F.sum("_n").over(grp))
 
     def pearson(a: str, b: str) -> Column:
         # Centred sums with try_divide: a constant series gives NULL, not a division error.
-        return F.try_divide(F.sum(F.col(f"_d{a}") * F.col(f"_d{b}")),
-                            F.sqrt(F.sum(F.col(f"_d{a}") ** 2) * F.sum(F.col(f"_d{b}") ** 2)))
+        return F.try_divide(F.sum(F.col("_n") * F.col(f"_d{a}") * F.col(f"_d{b}")),
+                            F.sqrt(F.sum(F.col("_n") * F.col(f"_d{a}") ** 2) * F.sum(F.col("_n") * F.col(f"_d{b}") ** 2)))
 
     out = ranked.groupBy(*key).agg(
-        F.count(F.lit(1)).cast("int").alias("n"),
+        F.sum("_n").cast("int").alias("n"),
         pearson("x", "y").alias("_p"),
         pearson("rx", "ry").alias("_s"),
         (F.max("x") > F.min("x")).alias("_vx"),
         (F.max("y") > F.min("y")).alias("_vy"),
     )
+    bidders = _timed_priced(bids).select("procurement_id", "participant_inn").distinct()
     # Every pair of bidders has a row, also those without a common window.
     one, two = bidders.alias("one"), bidders.alias("two")
     every = one.join(two, (F.col("one.procurement_id") == F.col("two.procurement_id"))

@@ -178,3 +178,17 @@ def test_statistic_sorts_bids_twice_only(spark):
     """Once by time within a procurement and once within a bidder, whatever the number of windows."""
     plan = Y.synchrony_statistic(_events(spark, [("a", "P", "A", 0)]), 5)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 2
+
+
+def test_price_changes_of_a_long_auction_are_few_rows(spark):
+    """Two months with four bids, one of them free of charge. All bids are made up for the test."""
+    from bidscope.operators import bids as B
+
+    bids = [("a", 0, 100), ("b", 60, 200), ("a", 61, 50), ("a", 90_000 * 60, 0)]
+    rows = [(str(i), "p", inn, T0 + dt.timedelta(seconds=s), Decimal(price)) for i, (inn, s, price) in enumerate(bids)] + [
+        ("9", "p", "b", T0 + dt.timedelta(minutes=90_010), Decimal(100))]
+    df = spark.createDataFrame(rows, SCHEMA + ", price decimal(18,2)")
+    got = sorted(tuple(r)[1:] for r in B.price_change_stretches(df).collect())
+    assert got == [("a", 1, 2, -0.5), ("a", 2, 89_999, 0.0), ("a", 89_999, 90_000, -1.0), ("b", 1, 90_009, 0.0), ("b", 90_009, 90_010, -0.5), ("b", 90_010, 90_011, 0.0)]
+    (pair,) = B.price_change_correlation(df).collect()
+    assert (pair.n, pair.pearson) == (89_999, None)  # b stands still until a's price is zero
