@@ -26,6 +26,15 @@ def test_few_procedures_have_no_frequent_subsets(spark):
     assert markets.frequent_bidder_subsets(rows).count() == 0
 
 
+def test_more_bidder_sets_get_more_tasks(spark, monkeypatch):
+    """Each task of the search holds a limited number of sets."""
+    monkeypatch.setattr(markets, "SETS_TOGETHER", 2)
+    entries = [(str(p), b) for p in range(40) for b in "abc"[:2 + p % 2]] + [("alone", "a")]
+    found = markets.frequent_bidder_subsets(spark.createDataFrame(entries, "procurement_id string, participant_inn string"))
+    assert found.rdd.getNumPartitions() == 20
+    assert sorted(tuple(r) for r in found.collect()) == [(["a", "b"], 2, 40), (["a", "b", "c"], 3, 20), (["a", "c"], 2, 20), (["b", "c"], 2, 20)]
+
+
 def test_prices_exactly_half_a_percent_apart_are_one_cluster(spark):
     rows = [("p", "a", Decimal("100.00")), ("p", "b", Decimal("100.50")), ("q", "a", Decimal("100.00")), ("q", "b", Decimal("100.51"))]
     prices = spark.createDataFrame(rows, "procurement_id string, participant_inn string, final_price decimal(18,2)")
