@@ -38,8 +38,9 @@ def residuals(rows: DataFrame, effects: list[str], value: str, precision: float
         steps += 1
         if steps > max_steps:
             raise RuntimeError(f"effects did not converge in {max_steps} steps")
-        along = pairs.join(state.select(F.col("level").alias("other"), "p"), "other").groupBy("level").agg(F.sum(F.col("n") * F.col("p")).alias("q"))
-        step = state.join(along, "level").checkpoint()
+        # Merge joins: a copy of the effects in every step would pass through the driver.
+        along = pairs.join(state.select(F.col("level").alias("other"), "p").hint("merge"), "other").groupBy("level").agg(F.sum(F.col("n") * F.col("p")).alias("q"))
+        step = state.join(along.hint("merge"), "level").checkpoint()
         curve = step.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
         if curve <= 0:  # nothing but rounding is left
             break
@@ -49,7 +50,7 @@ def residuals(rows: DataFrame, effects: list[str], value: str, precision: float
         state = step.select("level", "size", (F.col("x") + F.lit(by) * F.col("p")).alias("x"), rest.alias("r"),
                             (rest / F.col("size") + F.lit(after / left) * F.col("p")).alias("p"))
         left = after
-    fitted = own.select("_id", F.explode("_levels").alias("level")).join(state.select("level", "x"), "level").groupBy("_id").agg(F.sum("x").alias("_fit"))
+    fitted = own.select("_id", F.explode("_levels").alias("level")).join(state.select("level", "x").hint("merge"), "level").groupBy("_id").agg(F.sum("x").alias("_fit"))
     return own.join(fitted, "_id").select("_row.*", (F.col("_y") - F.lit(mean) - F.col("_fit")).alias("residual"))
 
 

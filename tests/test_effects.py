@@ -44,3 +44,13 @@ def test_pairs_of_rivals(spark):
     # With nothing but bidders to tell apart, residuals are the distances to each bidder's own mean.
     assert got == {("a", "b", 2): (pytest.approx(0, abs=1e-6),) * 2, ("a", "c", 1): (pytest.approx(10), pytest.approx(-2.5)), ("b", "c", 1): (pytest.approx(-5), pytest.approx(-2.5))}
     assert effects.co_bidder_residuals(metrics.limit(0), notices).collect() == []
+
+
+def test_steps_send_no_effects_through_the_driver(spark):
+    """With a size limit that every copied table breaks, the search still goes through."""
+    rows = spark.createDataFrame([(1, 2.0, "a", "x"), (2, 5.0, "a", "y"), (3, 1.0, "b", "x")], "id int, y double, b string, c string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        effects.residuals(rows, ["b", "c"], "y")
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
