@@ -19,6 +19,8 @@ import numpy as np
 
 # Upper bound on booleans materialised per permutation chunk (about 32 MB).
 CHUNK_CELLS = 32_000_000
+# Chunks of at least 1,000 permutations stay below this, so that random access hits the processor's cache.
+CACHE_CELLS = 500_000
 
 
 def stream_seed(seed: int, key: str, block: int) -> int:
@@ -38,6 +40,27 @@ def close_pairs(t_sorted: np.ndarray, delta: int) -> tuple[np.ndarray, np.ndarra
     return i, j
 
 
+def _chunks(permutations: int, cells: int) -> Iterator[int]:
+    """Sizes of the chunks that ``permutations`` are drawn in, with ``cells`` cells each."""
+    step = max(1, min(CHUNK_CELLS // cells, max(1000, CACHE_CELLS // cells)))
+    return (min(step, permutations - done) for done in range(0, permutations, step))
+
+
+def _numbers_below(rng: np.random.Generator, ends: range, b: int) -> Iterator[np.ndarray]:
+    """``b`` random numbers below each of ``ends``. One drawn number gives those of as many ends as fit into 32 bits."""
+    span = 1
+    for place, end in enumerate(ends):
+        if span == 1:
+            for each in ends[place:]:
+                if span * each >= 1 << 32:
+                    break
+                span *= each
+            drawn = rng.integers(0, span, size=b, dtype=np.uint32)
+        rest = drawn // np.uint32(end)
+        yield drawn - rest * np.uint32(end)
+        drawn, span = rest, span // end
+
+
 def permuted_labels(rng: np.random.Generator, labels: np.ndarray, strata: np.ndarray | None, b: int,
                     wanted: np.ndarray | None = None) -> np.ndarray:
     """``b`` label permutations, shuffled only within equal ``strata`` values when given.
@@ -47,18 +70,19 @@ def permuted_labels(rng: np.random.Generator, labels: np.ndarray, strata: np.nda
     """
     wanted = np.arange(len(labels)) if wanted is None else wanted
     out = np.empty((len(wanted), b), dtype=labels.dtype)
-    column = np.arange(b)
     for stratum in [None] if strata is None else np.unique(strata[wanted]):
         pool = labels if stratum is None else labels[strata == stratum]
         places = np.arange(len(wanted)) if stratum is None else np.flatnonzero(strata[wanted] == stratum)
         if (pool == pool[0]).all():
             out[places] = pool[0]
             continue
-        left = np.repeat(pool, b)  # row by row: the bids not drawn yet, after those that were
-        for drawn, place in enumerate(places):
-            at = rng.integers(drawn, len(pool), size=b, dtype=np.int32).astype(np.int64) * b + column
-            out[place] = left[at]
-            left[at] = left[drawn * b:(drawn + 1) * b]
+        # How many bids are left up to each label. A number among all bids left tells the label of the one drawn.
+        size = np.min_scalar_type(len(pool))
+        upto = np.repeat(np.cumsum(np.bincount(pool))[:-1, None].astype(size), b, axis=1)
+        for place, number in zip(places, _numbers_below(rng, range(len(pool), len(pool) - len(places), -1), b)):
+            below = (number.astype(size) < upto).view(np.uint8)
+            np.subtract(len(upto), np.add.reduce(below, axis=0, dtype=np.uint8 if len(upto) < 256 else np.int64), out=out[place], casting="unsafe")
+            upto -= below
     return out.T
 
 
@@ -73,35 +97,32 @@ def null_cross_counts(labels: np.ndarray, i: np.ndarray, j: np.ndarray, strata:
     """Close cross-label pair counts under ``permutations`` random relabellings."""
     if len(i) == 0:
         return np.zeros(permutations, dtype=np.int64)
-    out = np.empty(permutations, dtype=np.int64)
     wanted, i, j = _wanted(i, j)
-    step = max(1, min(permutations, CHUNK_CELLS // max(len(i), len(labels), 1)))
-    done = 0
-    while done < permutations:
-        b = min(step, permutations - done)
-        perm = permuted_labels(rng, labels, strata, b, wanted)
-        out[done:done + b] = np.count_nonzero(perm[:, i] != perm[:, j], axis=1)
-        done += b
-    return out
-
-
-def null_pair_counts(labels: np.ndarray, k: int, i: np.ndarray, j: np.ndarray, permutations: int,
-                     rng: np.random.Generator) -> Iterator[np.ndarray]:
-    """Close pairs between every two labels under random relabellings, as blocks of k x k counts (upper triangle used)."""
-    cells = max(len(i), len(labels), k * k, 1)
+    counts = []
+    for b in _chunks(permutations, len(i)):
+        perm = permuted_labels(rng, labels, strata, b, wanted).T
+        counts.append(np.add.reduce(perm[i] != perm[j], axis=0, dtype=np.int64))
+    return np.concatenate(counts)
+
+
+def _joined_labels(labels: np.ndarray, k: int, i: np.ndarray, j: np.ndarray, permutations: int,
+                   rng: np.random.Generator) -> Iterator[np.ndarray]:
+    """Random relabellings in chunks: which two labels each close pair joins, as lower * k + higher, or -1 for one label."""
+    cells = max(len(i), k * k)
     wanted, i, j = _wanted(i, j)
-    step = max(1, min(permutations, CHUNK_CELLS // cells))
-    done = 0
-    while done < permutations:
-        b = min(step, permutations - done)
-        perm = permuted_labels(rng, labels, None, b, wanted)
-        a = perm[:, i]
-        c = perm[:, j]
-        lo = np.minimum(a, c)
-        hi = np.maximum(a, c)
-        code = lo * k + hi + (np.arange(b) * k * k)[:, None]
-        yield np.bincount(code[lo != hi], minlength=b * k * k).reshape(b, k, k)
-        done += b
+    for b in _chunks(permutations, cells):
+        perm = permuted_labels(rng, labels, None, b, wanted).T
+        one, two = perm[i], perm[j]
+        joined = np.minimum(one, two).astype(np.int16 if k < 181 else np.int64) * k + np.maximum(one, two)
+        joined[one == two] = -1
+        yield joined
+
+
+def _count_joined(joined: np.ndarray, k: int) -> np.ndarray:
+    """Close pairs per two labels and relabelling, as k * k x b counts."""
+    b = joined.shape[1]
+    cell = joined.astype(np.int64) * b + np.arange(b)
+    return np.bincount(cell[joined >= 0], minlength=k * k * b).reshape(k * k, b)
 
 
 def null_pair_exceed(labels: np.ndarray, k: int, i: np.ndarray, j: np.ndarray, observed: np.ndarray,
@@ -112,13 +133,12 @@ def null_pair_exceed(labels: np.ndarray, k: int, i: np.ndarray, j: np.ndarray, o
     """
     exceed = np.where(observed > 0, 0, permutations)
     if len(i) > k:
-        for counts in null_pair_counts(labels, k, i, j, permutations, rng):
-            exceed += np.where(observed > 0, (counts >= observed[None, :, :]).sum(axis=0), 0)
+        for joined in _joined_labels(labels, k, i, j, permutations, rng):
+            exceed += np.where(observed > 0, (_count_joined(joined, k).reshape(k, k, -1) >= observed[:, :, None]).sum(axis=2), 0)
     elif len(i):
         wanted, i, j = _wanted(i, j)
-        step = max(1, CHUNK_CELLS // len(labels))
-        for done in range(0, permutations, step):
-            perm = permuted_labels(rng, labels.astype(np.int32), None, min(step, permutations - done), wanted).T
+        for b in _chunks(permutations, len(labels)):
+            perm = permuted_labels(rng, labels, None, b, wanted).T
             one, two = perm[i], perm[j]
             for a, c in np.argwhere(observed > 0):
                 joined = ((one == a) & (two == c)) | ((one == c) & (two == a))
@@ -130,8 +150,15 @@ def null_pair_histogram(labels: np.ndarray, k: int, i: np.ndarray, j: np.ndarray
                         rng: np.random.Generator) -> np.ndarray:
     """Per label pair (k * k, upper triangle used) how many permutations have 0, 1, ... close pairs between the two."""
     found = np.zeros((k * k, len(i) + 1), dtype=np.int64)
-    for counts in null_pair_counts(labels, k, i, j, permutations, rng):
-        top = int(counts.max(initial=0)) + 1
-        codes = counts.reshape(len(counts), -1) + np.arange(k * k) * top
-        found[:, :top] += np.bincount(codes.ravel(), minlength=k * k * top).reshape(k * k, top)
+    for joined in _joined_labels(labels, k, i, j, permutations, rng) if len(i) else ():
+        if len(i) <= 2 * k:  # few close pairs: each looks for others that join the same labels
+            for place, pair in enumerate(joined):
+                first = (pair >= 0) & ~(joined[:place] == pair).any(axis=0)
+                pair, alike = pair[first].astype(np.int64), (joined[place:] == pair).sum(axis=0)[first]
+                found += np.bincount(pair * found.shape[1] + alike, minlength=found.size).reshape(found.shape)
+        else:
+            counts = _count_joined(joined, k)
+            pair = np.flatnonzero(counts) // counts.shape[1]
+            found += np.bincount(pair * found.shape[1] + counts[counts > 0], minlength=found.size).reshape(found.shape)
+    found[:, 0] = permutations - found.sum(axis=1)
     return found

@@ -49,3 +49,33 @@ def test_pairs_reach_their_observed_counts(repeats):
 def test_pairs_without_close_bids_need_no_draws():
     none = np.array([], dtype=np.int64)
     assert (K.null_pair_exceed(LABELS, 3, none, none, np.zeros((3, 3), dtype=np.int64), 9, rng=None) == 9).all()
+
+
+def test_few_random_numbers_give_the_labels_of_many_bids():
+    class Counting:
+        calls, rng = 0, np.random.default_rng(4)
+
+        def integers(self, *args, **named):
+            self.calls += 1
+            return self.rng.integers(*args, **named)
+
+    rng = Counting()
+    labels = np.repeat(np.arange(5), 5)
+    drawn = K.permuted_labels(rng, labels, None, 20_000, np.arange(6))
+    assert rng.calls == 1
+    assert np.bincount(drawn[:, 5]) / 20_000 == pytest.approx(np.full(5, 1 / 5), abs=0.015)
+    assert (drawn[:, 0] == drawn[:, 5]).mean() == pytest.approx(4 / 24, abs=0.015)
+
+
+@pytest.mark.parametrize("bids", [30, 300])
+def test_whole_permutations_keep_the_number_of_bids(bids):
+    labels = np.arange(bids) % 3
+    drawn = K.permuted_labels(np.random.default_rng(5), labels, None, 50, None)
+    assert (np.sort(drawn, axis=1) == np.sort(labels)).all()
+
+
+def test_histogram_is_the_same_for_few_and_many_close_pairs():
+    """Every close pair ten times over takes the way for many pairs and makes every count ten times as large."""
+    few = K.null_pair_histogram(LABELS, 3, I, J, 50_000, np.random.default_rng(6))
+    many = K.null_pair_histogram(LABELS, 3, np.tile(I, 10), np.tile(J, 10), 50_000, np.random.default_rng(6))
+    assert (many[:, ::10] == few).all() and many.sum() == few.sum()
