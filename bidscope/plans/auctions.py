@@ -98,7 +98,8 @@ def bidding_turns(spark: SparkSession, base: str) -> DataFrame:
 
 def pair_synchrony_study(spark: SparkSession, base: str) -> DataFrame:
     """Every pair of bidders over all its common auctions, also written as JSON with the parameters."""
-    study = with_q_values(Y.pair_synchrony_study(Y.clean_bid_events(Core(spark, base).bids), DELTA_SECONDS, PERMUTATIONS))
-    return reports.publish(spark, base, "pair_synchrony", study, partial(
+    study = Y.pair_synchrony_study(Y.clean_bid_events(Core(spark, base).bids), DELTA_SECONDS, PERMUTATIONS)
+    # The adjustment reads the p-values twice, so they are kept.
+    return reports.publish(spark, base, "pair_synchrony", with_q_values(study.checkpoint()), partial(
         reports.write_synchrony_report, delta=DELTA_SECONDS, permutations=PERMUTATIONS,
         statistic="bid pairs of two bidders with gap <= delta, summed over their common procurements"))

@@ -9,7 +9,10 @@ from math import prod, sqrt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from bidscope.operators import synchrony
+from bidscope.plans import auctions
 
 T0 = dt.datetime(2024, 1, 1)
 AUCTIONS = {"1": [("a", 0), ("b", 3), ("c", 40), ("a", 41), ("b", 90)], "2": [("a", 0), ("b", 5), ("b", 60), ("a", 61)],
@@ -47,3 +50,17 @@ def test_study_rejects_bad_parameters(spark):
     for delta, draws in [(0, 1000), (5, 99)]:
         with pytest.raises(ValueError):
             synchrony.pair_synchrony_study(spark.range(0), delta, draws)
+
+
+def test_adjustment_does_not_repeat_the_simulation(spark, sf0001, monkeypatch):
+    simulated = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def p_value(n):
+        simulated.add(1)
+        return (n + 1) / 11
+
+    study = spark.range(10).select(F.col("id").cast("string").alias("inn_a"), F.lit("x").alias("inn_b"), p_value("id").alias("p_value"))
+    monkeypatch.setattr(synchrony, "pair_synchrony_study", lambda *_: study)
+    assert auctions.pair_synchrony_study(spark, sf0001).count() == 10
+    assert simulated.value == 10
